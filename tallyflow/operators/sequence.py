@@ -129,3 +129,37 @@ def previous_within(
         .withColumn(out, F.coalesce("_lagv", "_carry"))
         .drop(_BLK, "_lagv", "_carry")
     )
+
+
+def running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    how: str = "sum",
+    inclusive: bool = True,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add the running ``sum`` or ``max`` of ``value`` per group in ``order``.
+
+    ``inclusive`` counts the row itself; otherwise only rows before it. Rows
+    that tie on ``order`` are taken in an arbitrary order. With no ``keys``
+    the whole table is one group, still scanned block by block.
+    """
+    keys = list(keys)
+    fn = {"sum": F.sum, "max": F.max}[how]
+    inside = Window.partitionBy(*keys, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    scanned = _with_block(df, order, block_size).withColumn("_local", fn(value).over(inside))
+    before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        scanned.groupBy(*keys, _BLK)
+        .agg(fn(value).alias("_bagg"))
+        .withColumn("_carry", fn("_bagg").over(before))
+        .drop("_bagg")
+    )
+    if how == "sum":
+        total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    else:
+        total = F.greatest("_local", "_carry")
+    return scanned.join(blocks, [*keys, _BLK]).withColumn(out, total).drop(_BLK, "_local", "_carry")

@@ -16,7 +16,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tallyflow") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tallyflow",
+    driver_memory: str = "16g",
+) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and shuffle widths at run time; times are
@@ -26,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -61,3 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tallyflow/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, name: str = "stage"):
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Used between steps of iterative jobs: the written table survives the loss
+    of any executor, and the plan that follows starts from it instead of
+    carrying every earlier step.
+    """
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
