@@ -33,8 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.numbers import INT64_MAX, INT64_MIN, fits_int64, parse_int64, wide
+from tallyflow.functions.shipping import ship_by_value
 from tallyflow.operators.sequence import running
 
+ship_by_value(__name__)
+
 OPS = ("SET", "DEL", "INCRBY", "HSET", "HINCRBY", "EXPIRE")
 RESETS = ("SET", "DEL", "EXPIRED")
 
