@@ -308,16 +308,6 @@ def append_offset_history(spark: SparkSession, tables_dir: str, group: str = "ta
     return spark.read.parquet(path)
 
 
-def topic_batch_sizes_with_offset_tree(
-    spark: SparkSession, tables_dir: str, group: str = "tally-audit", topics: Sequence[str] = (LETTERS, "notices")
-) -> DataFrame:
-    """Record counts of the capped batches of a group resumed from its saved offsets."""
-    log = _log(spark, tables_dir, topics).select(*L.RECORD_KEY)
-    starts = L.group_starts(log, _ledger(spark, tables_dir), group, topics)
-    batches = L.capped_batches(L.from_starts(log, starts))
-    return count_by(batches, ["batch_id"], out="records")
-
-
 def topic_batch_sizes_with_offset_history(
     spark: SparkSession,
     tables_dir: str,
