@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from tallyflow.functions.numbers import INT64_MAX, INT64_MIN, fits_int64, parse_int64, wide
 from tallyflow.functions.shipping import ship_by_value
-from tallyflow.operators.sequence import running
+from tallyflow.operators.sequence import join_on, running
 
 ship_by_value(__name__)
 
@@ -197,7 +197,7 @@ def _sum_increments(incs: DataFrame, group: list[str]) -> DataFrame:
     scanned = running(incs.withColumn("_w", wide("inc")), group, "ord", "_w", "_prefix")
     scanned = scanned.withColumn("_in_range", fits_int64(wide("start") + F.col("_prefix")))
     flagged = scanned.groupBy(*group).agg(F.min(F.col("_in_range").cast("int")).alias("_clean"))
-    scanned = scanned.join(flagged, group)
+    scanned = join_on(scanned, flagged, group)
     clean = scanned.where(F.col("_clean") == 1).select(*group, "ord", F.lit(True).alias("ok"))
     gid = F.to_json(F.struct(*group))
     risky = scanned.where(F.col("_clean") == 0).select(*group, gid.alias("gid"), "ord", "start", "inc")
@@ -249,7 +249,7 @@ def evaluate(
         .groupBy("key", "kseg", "field", "fseg")
         .agg(F.min_by("arg", "ord").alias("fbase"))
     )
-    fields = fields.join(fbase, ["key", "kseg", "field", "fseg"], "left").withColumn(
+    fields = join_on(fields, fbase, ["key", "kseg", "field", "fseg"], "left").withColumn(
         "fbase", F.when(F.col("fseg") == 0, F.lit("0")).otherwise(F.col("fbase"))
     )
     f_reason = F.when((F.col("op") == "HINCRBY") & parse_int64("fbase").isNull(), "not_integer")
@@ -263,7 +263,7 @@ def evaluate(
     applied = s_done.select("key", "ord", F.col("ok").alias("_s_ok")).unionByName(
         f_done.select("key", "ord", F.col("ok").alias("_s_ok"))
     )
-    out = rows.join(field_info, ["key", "ord", "field"], "left").join(applied, ["key", "ord"], "left")
+    out = join_on(rows, field_info, ["key", "ord", "field"], "left").join(applied, ["key", "ord"], "left")
     reason = F.coalesce(
         F.col("reason"),
         F.col("f_reason"),
@@ -331,7 +331,7 @@ def replay(
 
 
 def final_store(evaluated: DataFrame, end_clock: int | None = None) -> DataFrame:
-    """Keys alive at the end: ``key, field, value, deadline`` (field null for strings).
+    """Keys alive at the end: ``key, kind, field, value, deadline`` (field null for strings).
 
     A string's value is its base when nothing was added, else the plain
     base-10 sum; a hash field likewise. With ``end_clock`` a key whose
@@ -347,6 +347,7 @@ def final_store(evaluated: DataFrame, end_clock: int | None = None) -> DataFrame
     seg = seg.where(F.col("kind") != NONE)
     strings = seg.where(F.col("kind") == STRING).select(
         "key",
+        F.lit(STRING).alias("kind"),
         F.lit(None).cast("string").alias("field"),
         F.when(F.col("_added").isNull(), F.col("base"))
         .otherwise((wide("base") + F.col("_added")).cast("string"))
@@ -355,11 +356,12 @@ def final_store(evaluated: DataFrame, end_clock: int | None = None) -> DataFrame
     hashed = cur.where((F.col("kind") == HASH) & F.col("fseg").isNotNull())
     last_f = hashed.groupBy("key", "field").agg(F.max("fseg").alias("fseg"))
     fvals = (
-        hashed.join(last_f, ["key", "field", "fseg"])
+        join_on(hashed, last_f, ["key", "field", "fseg"])
         .groupBy("key", "field", "fseg", "fbase")
         .agg(F.sum(F.when(F.col("applied") & (F.col("op") == "HINCRBY"), wide("inc"))).alias("_added"))
         .select(
             "key",
+            F.lit(HASH).alias("kind"),
             "field",
             F.when(F.col("_added").isNull(), F.col("fbase"))
             .otherwise((wide("fbase") + F.col("_added")).cast("string"))

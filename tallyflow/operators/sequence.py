@@ -23,6 +23,17 @@ DEFAULT_BLOCK = 1 << 20
 _BLK = "_blk"
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping one copy of each key column."""
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _with_block(df: DataFrame, order: str, block_size: int) -> DataFrame:
     return df.withColumn(_BLK, F.expr(f"`{order}` div {int(block_size)}"))
 
@@ -162,4 +173,4 @@ def running(
         total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:
         total = F.greatest("_local", "_carry")
-    return scanned.join(blocks, [*keys, _BLK]).withColumn(out, total).drop(_BLK, "_local", "_carry")
+    return join_on(scanned, blocks, [*keys, _BLK]).withColumn(out, total).drop(_BLK, "_local", "_carry")

@@ -27,12 +27,12 @@ def _store(spark: SparkSession, tables_dir: str, lifetimes: bool) -> DataFrame:
 
 def key_value_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each string key's value after the whole command log (lifetimes ignored)."""
-    return _store(spark, tables_dir, False).where(F.col("field").isNull()).select("key", "value")
+    return _store(spark, tables_dir, False).where(F.col("kind") == kv.STRING).select("key", "value")
 
 
 def hash_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last value of every field of every hash after the command log (lifetimes ignored)."""
-    return _store(spark, tables_dir, False).where(F.col("field").isNotNull()).select("key", "field", "value")
+    return _store(spark, tables_dir, False).where(F.col("kind") == kv.HASH).select("key", "field", "value")
 
 
 def hash_field_map(spark: SparkSession, tables_dir: str) -> DataFrame:

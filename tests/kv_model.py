@@ -26,15 +26,15 @@ def replay(snapshot, commands, lifetimes: bool):
     ``snapshot``: iterable of (key, field, value, expires_at); ``commands``:
     iterable of (seq, ts, op, key, field, arg) with ts as epoch microseconds
     and expires_at likewise. Returns (store, deadlines, errors, clock) where
-    store maps key -> str (string key) or dict (hash).
+    store maps key -> ("string", value) or ("hash", {field: value}).
     """
     store: dict = {}
     deadline: dict = {}
     for key, field, value, expires_at in snapshot:
         if field is None:
-            store[key] = value
+            store[key] = ("string", value)
         else:
-            store.setdefault(key, {})[field] = value
+            store.setdefault(key, ("hash", {}))[1][field] = value
         if expires_at is not None:
             deadline[key] = expires_at
     errors = []
@@ -50,9 +50,9 @@ def replay(snapshot, commands, lifetimes: bool):
             for k in [k for k, d in deadline.items() if d <= clock]:
                 store.pop(k, None)
                 deadline.pop(k, None)
-        cur = store.get(key)
+        kind, cur = store.get(key, (None, None))
         if op == "SET":
-            store[key] = arg
+            store[key] = ("string", arg)
             deadline.pop(key, None)
         elif op == "DEL":
             store.pop(key, None)
@@ -61,33 +61,33 @@ def replay(snapshot, commands, lifetimes: bool):
             inc = as_int(arg)
             if inc is None:
                 errors.append((seq, op, key, "not_integer"))
-            elif isinstance(cur, dict):
+            elif kind == "hash":
                 errors.append((seq, op, key, "wrong_type"))
             else:
-                base = 0 if cur is None else as_int(cur)
+                base = 0 if kind is None else as_int(cur)
                 if base is None:
                     errors.append((seq, op, key, "not_integer"))
                 elif not INT64_MIN <= base + inc <= INT64_MAX:
                     errors.append((seq, op, key, "overflow"))
                 else:
-                    store[key] = str(base + inc)
+                    store[key] = ("string", str(base + inc))
         elif op in ("HSET", "HINCRBY"):
             inc = as_int(arg) if op == "HINCRBY" else 0
             if op == "HINCRBY" and inc is None:
                 errors.append((seq, op, key, "not_integer"))
-            elif isinstance(cur, str):
+            elif kind == "string":
                 errors.append((seq, op, key, "wrong_type"))
             elif op == "HSET":
-                store.setdefault(key, {})[field] = arg
+                store.setdefault(key, ("hash", {}))[1][field] = arg
             else:
-                fields = store.get(key) or {}
-                base = 0 if fields.get(field) is None else as_int(fields.get(field))
+                fields = cur or {}
+                base = as_int(fields[field]) if field in fields else 0
                 if base is None:
                     errors.append((seq, op, key, "not_integer"))
                 elif not INT64_MIN <= base + inc <= INT64_MAX:
                     errors.append((seq, op, key, "overflow"))
                 else:
-                    store.setdefault(key, {})[field] = str(base + inc)
+                    store.setdefault(key, ("hash", {}))[1][field] = str(base + inc)
         elif op == "EXPIRE":
             if not lifetimes:
                 continue
@@ -101,3 +101,11 @@ def replay(snapshot, commands, lifetimes: bool):
             store.pop(k, None)
             deadline.pop(k, None)
     return store, deadline, errors, clock
+
+
+def strings(store):
+    return {k: v for k, (kind, v) in store.items() if kind == "string"}
+
+
+def fields(store):
+    return {(k, f): v for k, (kind, h) in store.items() if kind == "hash" for f, v in h.items()}
