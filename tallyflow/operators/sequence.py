@@ -68,7 +68,7 @@ def number_within(
         .drop("_size")
     )
     return (
-        scanned.join(blocks, [*keys, _BLK])
+        join_on(scanned, blocks, [*keys, _BLK])
         .withColumn(out, (F.col("_before") + F.col("_rank") - 1).cast("long"))
         .drop(_BLK, "_rank", "_before")
     )
@@ -104,7 +104,7 @@ def max_before(
         .drop("_bmax")
     )
     return (
-        scanned.join(blocks, [*keys, _BLK])
+        join_on(scanned, blocks, [*keys, _BLK])
         .withColumn(out, F.greatest("_local", "_carry"))
         .drop(_BLK, "_local", "_carry")
     )
@@ -136,7 +136,7 @@ def previous_within(
         .drop("_bmax")
     )
     return (
-        scanned.join(blocks, [*keys, _BLK])
+        join_on(scanned, blocks, [*keys, _BLK])
         .withColumn(out, F.coalesce("_lagv", "_carry"))
         .drop(_BLK, "_lagv", "_carry")
     )
