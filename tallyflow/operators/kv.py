@@ -187,7 +187,7 @@ def _bounded_in_order(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"gid": pdf["gid"].values, "ord": pdf["ord"].values, "ok": ok})
 
 
-def _sum_increments(incs: DataFrame, group: list[str]) -> DataFrame:
+def _sum_increments(incs: DataFrame, group: list[str], checkpoint) -> DataFrame:
     """Decide every increment of each group (rows: *group, ord, start, inc) and give the group's total.
 
     Returns rows ``*group, ord, ok`` for the increments and, via ``ok``, which
@@ -197,7 +197,7 @@ def _sum_increments(incs: DataFrame, group: list[str]) -> DataFrame:
     scanned = running(incs.withColumn("_w", wide("inc")), group, "ord", "_w", "_prefix")
     scanned = scanned.withColumn("_in_range", fits_int64(wide("start") + F.col("_prefix")))
     flagged = scanned.groupBy(*group).agg(F.min(F.col("_in_range").cast("int")).alias("_clean"))
-    scanned = join_on(scanned, flagged, group)
+    scanned = checkpoint(join_on(scanned, flagged, group))
     clean = scanned.where(F.col("_clean") == 1).select(*group, "ord", F.lit(True).alias("ok"))
     gid = F.to_json(F.struct(*group))
     risky = scanned.where(F.col("_clean") == 0).select(*group, gid.alias("gid"), "ord", "start", "inc")
@@ -213,16 +213,12 @@ def _sum_increments(incs: DataFrame, group: list[str]) -> DataFrame:
     return clean.unionByName(replayed)
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return df
-
-
 def evaluate(
     snapshot: DataFrame,
     commands: DataFrame,
     lifetimes: bool,
-    expired: DataFrame | None = None,
-    checkpoint=_keep,
+    expired: DataFrame | None,
+    checkpoint,
 ) -> DataFrame:
     """Every event row with its segment, kind, field sub-segment and outcome.
 
@@ -238,7 +234,7 @@ def evaluate(
         (F.col("op") == "INCRBY") & F.col("reason").isNull() & (F.col("kind") == STRING)
         & (F.col("ord") >= F.col("creator_ord"))
     ).select("key", "kseg", "ord", parse_int64("base").alias("start"), "inc")
-    s_done = _sum_increments(s_incs, ["key", "kseg"])
+    s_done = _sum_increments(s_incs, ["key", "kseg"], checkpoint)
 
     # Hash fields: HSET starts a field sub-segment; HINCRBY adds within it.
     in_hash = (F.col("kind") == HASH) & (F.col("ord") >= F.col("creator_ord")) & F.col("op").isin("HSET", "HINCRBY")
@@ -257,7 +253,7 @@ def evaluate(
     f_incs = fields.where((F.col("op") == "HINCRBY") & F.col("f_reason").isNull()).select(
         "key", "kseg", "field", "fseg", "ord", parse_int64("fbase").alias("start"), "inc"
     )
-    f_done = _sum_increments(f_incs, ["key", "kseg", "field", "fseg"])
+    f_done = _sum_increments(f_incs, ["key", "kseg", "field", "fseg"], checkpoint)
 
     field_info = fields.select("key", "ord", "field", "fseg", "fbase", "f_reason")
     applied = s_done.select("key", "ord", F.col("ok").alias("_s_ok")).unionByName(
@@ -297,7 +293,7 @@ def replay(
     snapshot: DataFrame,
     commands: DataFrame,
     lifetimes: bool,
-    checkpoint=_keep,
+    checkpoint,
     max_rounds: int = 10_000,
 ) -> tuple[DataFrame, int | None]:
     """The evaluated event rows and the store's clock (epoch microseconds) at the end of the log.
@@ -309,7 +305,7 @@ def replay(
     """
     expired = None
     commands = checkpoint(commands)
-    evaluated = evaluate(snapshot, commands, lifetimes, checkpoint=checkpoint)
+    evaluated = evaluate(snapshot, commands, lifetimes, None, checkpoint)
     if lifetimes:
         for _ in range(max_rounds):
             found = checkpoint(_expiries(evaluated))

@@ -36,8 +36,11 @@ def hash_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hash_field_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each hash of the final store as one row with a field -> value map."""
-    fields = hash_state(spark, tables_dir)
+    """Each hash of the final store as one row with a field -> value map.
+
+    A map key can not be null, so a field written without a name is left out.
+    """
+    fields = hash_state(spark, tables_dir).where(F.col("field").isNotNull())
     return fields.groupBy("key").agg(
         F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"),
         F.count(F.lit(1)).alias("field_count"),
