@@ -76,7 +76,9 @@ def running_word_totals(spark: SparkSession, stream: DataFrame, job_root: str, e
         B.write_version(after, state_root, batch_id)
 
     B.run_to_end(stream, f"{job_root}/checkpoint", handle)
-    return B.read_batches(spark, out_root, RUNNING_SCHEMA).select("batch_start", "word", "total")
+    # A slot whose files arrived in two micro-batches has a row from each; the
+    # later one, with the larger total, is the slot's total.
+    return B.read_batches(spark, out_root, RUNNING_SCHEMA).groupBy("batch_start", "word").agg(F.max("total").alias("total"))
 
 
 def _print_lines(rows) -> None:
