@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import utf8
-from tallyflow.operators.sequence import DEFAULT_BLOCK, number_within
+from tallyflow.operators.sequence import DEFAULT_BLOCK, max_before, number_within, running
 
 RECORD_KEY = ["topic", "partition", "offset"]
 PARTITION_KEY = ["topic", "partition"]
@@ -173,3 +173,67 @@ def count_from(
         .withColumn(out, (F.coalesce("_after", F.lit(0)) + F.coalesce("_inside", F.lit(0))).cast("long"))
         .drop("_after", "_inside")
     )
+
+
+def unread_at(
+    records: DataFrame,
+    snapshots: DataFrame,
+    ids: Sequence[str],
+    hour_micros: int = 3_600_000_000,
+    offset_block: int = DEFAULT_BLOCK,
+    time_block_micros: int = 1 << 28,
+) -> DataFrame:
+    """Add ``behind`` to each snapshot: records at or after its ``next_offset`` produced by its ``batch_time``.
+
+    ``records`` holds (topic, partition, offset, timestamp), copies allowed;
+    ``snapshots`` holds ``ids`` (which include topic and partition),
+    ``next_offset`` and ``batch_time``. Joining every snapshot with every
+    record of its partition would grow with their product. Instead let M be
+    the largest timestamp up to each record in offset order; M never falls,
+    so the records with M <= t are the first k(t) of the partition, and those
+    at or after next_offset among them are k(t) minus the records before
+    next_offset. Both counts are running counts over records and snapshots
+    sorted together, scanned in blocks. What is left are late records (whose
+    own time is below M) with time <= t < M; only they are joined to the
+    snapshots, by hour of that interval.
+    """
+    ids = list(ids)
+    keyed = records.select(*PARTITION_KEY, "offset", F.unix_micros("timestamp").alias("_ts"))
+    scanned = max_before(keyed, PARTITION_KEY, "offset", "_ts", "_mb", block_size=offset_block)
+    recs = scanned.select(*PARTITION_KEY, "offset", "_ts", F.greatest("_ts", "_mb").alias("_m"))
+    queries = snapshots.select(*ids, F.col("next_offset").alias("_o"), F.unix_micros("batch_time").alias("_t"))
+    id_nulls = [F.lit(None).cast(snapshots.schema[c].dataType).alias(c) for c in ids if c not in PARTITION_KEY]
+    id_cols = [c for c in ids if c not in PARTITION_KEY]
+
+    def rank(record_key, query_key, out, block):
+        rows = recs.select(*PARTITION_KEY, record_key.alias("_k"), F.lit(1).alias("_rec"), *id_nulls).unionByName(
+            queries.select(*PARTITION_KEY, query_key.alias("_k"), F.lit(0).alias("_rec"), *id_cols)
+        )
+        counted = running(rows, PARTITION_KEY, "_k", "_rec", out, block_size=block)
+        return counted.where(F.col("_rec") == 0).select(*ids, out)
+
+    # Records before next_offset: a snapshot sorts before a record at its own offset.
+    before = rank(F.col("offset") * 2 + 1, F.col("_o") * 2, "_before", 2 * offset_block)
+    # Records with M <= t: a snapshot sorts after records whose M equals its time.
+    settled = rank(F.col("_m") * 2, F.col("_t") * 2 + 1, "_settled", 2 * time_block_micros)
+    late = recs.where(F.col("_ts") < F.col("_m")).select(
+        *PARTITION_KEY, "offset", "_ts", "_m",
+        F.explode(F.sequence(F.expr(f"_ts div {hour_micros}"), F.expr(f"(_m - 1) div {hour_micros}"))).alias("_h"),
+    )
+    straggling = (
+        queries.withColumn("_h", F.expr(f"_t div {hour_micros}"))
+        .join(late, [*PARTITION_KEY, "_h"])
+        .where((F.col("offset") >= F.col("_o")) & (F.col("_ts") <= F.col("_t")) & (F.col("_t") < F.col("_m")))
+        .groupBy(*ids)
+        .agg(F.count(F.lit(1)).alias("_late"))
+    )
+    return (
+        snapshots.join(before, ids)
+        .join(settled, ids)
+        .join(straggling, ids, "left")
+        .withColumn(
+            "behind",
+            (F.greatest(F.col("_settled") - F.col("_before"), F.lit(0)) + F.coalesce("_late", F.lit(0))).cast("long"),
+        )
+        .drop("_before", "_settled", "_late")
+    )

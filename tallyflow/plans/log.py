@@ -207,19 +207,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At every saved snapshot, the records produced by then that the group had not read."""
-    recs = L.records(_log(spark, tables_dir).select(*L.RECORD_KEY, "timestamp"))
+    recs = _log(spark, tables_dir).select(*L.RECORD_KEY, "timestamp")
     history = read_table(spark, tables_dir, "offset_history")
     present = recs.select(*L.PARTITION_KEY).distinct()
     snaps = history.join(present, L.PARTITION_KEY, "left_semi")
-    behind = (
-        snaps.join(recs, L.PARTITION_KEY)
-        .where((F.col("offset") >= F.col("next_offset")) & (F.col("timestamp") <= F.col("batch_time")))
-        .groupBy(*O.LEDGER_KEY, "batch_time")
-        .agg(F.count(F.lit(1)).alias("behind"))
-    )
-    return snaps.join(behind, [*O.LEDGER_KEY, "batch_time"], "left").select(
-        *O.LEDGER_KEY, "batch_time", "next_offset", F.coalesce("behind", F.lit(0)).cast("long").alias("behind")
-    )
+    lagging = L.unread_at(recs, snaps, [*O.LEDGER_KEY, "batch_time"])
+    return lagging.select(*O.LEDGER_KEY, "batch_time", "next_offset", "behind")
 
 
 def ledger_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

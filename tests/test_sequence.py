@@ -69,3 +69,37 @@ def test_running_sum_and_max(spark, block):
         assert s[(k, o)] == total[k]
     one = {r.o: r.s for r in running(df.where(F.col("k").isNotNull()), [], "o", "v", "s", block_size=block).collect()}
     assert one[39] == sum(v for k, _, v in data if k is not None)
+
+
+@pytest.mark.parametrize("blocks", [(3, 7_000_000, 5_000_000), (1 << 20, 1 << 28, 3_600_000_000)])
+def test_unread_at_brute_force(spark, blocks):
+    import datetime as dt
+
+    from tallyflow.operators.log import unread_at
+
+    offset_block, time_block, hour = blocks
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    recs = []
+    for p in (0, 1):
+        t = 0
+        for o in range(5, 60):
+            if rnd.random() < 0.2:
+                continue  # an offset gap
+            t += rnd.randint(0, 4_000_000)
+            late = rnd.randint(1_000_000, 30_000_000) if rnd.random() < 0.15 else 0  # made-up late records
+            recs.append(("t", p, o, base + dt.timedelta(microseconds=t - late)))
+    recs.append(recs[3])
+    snaps = []
+    for g in ("g1", "g2"):
+        for i in range(25):
+            snaps.append((g, "t", rnd.choice([0, 1]), rnd.randint(0, 70), base + dt.timedelta(microseconds=rnd.randint(0, 200_000_000))))
+    snaps = list({(s[0], s[1], s[2], s[4]): s for s in snaps}.values())
+    r = spark.createDataFrame(recs, "topic string, partition int, offset long, timestamp timestamp")
+    q = spark.createDataFrame(snaps, "group_id string, topic string, partition int, next_offset long, batch_time timestamp")
+    got = {(x.group_id, x.partition, x.batch_time): x.behind for x in unread_at(
+        r, q, ["group_id", "topic", "partition", "batch_time"], hour, offset_block, time_block).collect()}
+    distinct = set(recs)
+    for g, _, p, o, bt in snaps:
+        want = sum(1 for (_, rp, ro, ts) in distinct if rp == p and ro >= o and ts <= bt)
+        assert got[(g, p, bt.replace(tzinfo=None))] == want
