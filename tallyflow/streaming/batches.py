@@ -48,19 +48,25 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/v={int(version)}")
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], max_files: int | None = None):
-    """Run ``handle`` on every micro-batch of what the source holds now, then stop.
-
-    ``availableNow`` reads everything present in batches (respecting the
-    source's per-trigger limits) and ends; the checkpoint records which input
-    was read, so a later run on the same checkpoint reads only what is new.
+def run_to_end(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
+):
+    """Run ``handle`` on every micro-batch.
+
+    By default the query reads everything the source holds now, in batches
+    that respect the source's per-trigger limits, and then stops
+    (``availableNow``). With ``every`` (say ``"2 seconds"``) it keeps running
+    on a fixed processing-time trigger, and the caller stops it. Either way
+    the checkpoint records which input was read, so a later run on the same
+    checkpoint reads only what is new.
     """
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,9 +86,8 @@ def capped_stream(
     handle_records,
     cap: int = L.DEFAULT_BATCH_CAP,
     starts: DataFrame | None = None,
-    max_files: int | None = None,
 ) -> None:
-    """Run ``handle_records(records, micro_batch_id)`` with capped batch ids on every micro-batch.
+    """Run ``handle_records(records, micro_batch_id)`` with capped batch ids on every non-empty micro-batch.
 
     ``starts`` (topic, partition, start_offset) seeds the progress table of a
     fresh run; partitions without a start are read from their oldest record.
@@ -102,6 +102,10 @@ def capped_stream(
             progress = starts.select(
                 *L.PARTITION_KEY, F.lit(0).cast("long").alias("records_read"), F.col("start_offset").alias("next_offset")
             )
+        if batch.isEmpty():
+            # No records: the batch action is skipped and the positions carry over.
+            B.write_version(progress, progress_root, batch_id)
+            return
         records, after = number_batch(batch, progress, cap)
         stage = f"{job_root}/records/batch={int(batch_id)}"
         records.write.mode("overwrite").parquet(stage)
@@ -157,7 +161,7 @@ def commit_counts_with_offsets(spark: SparkSession, stream: DataFrame, job_root:
         try:
             spark.read.parquet(target)
             return
-        except Exception:
+        except AnalysisException:
             pass
         counts = count_by(values(records), ["batch_id", "value"]).select(
             F.lit("count").alias("kind"), "batch_id", "value", "count",
