@@ -50,14 +50,16 @@ _SNAPSHOT_DEADLINE = -2
 STRING, HASH, NONE = "string", "hash", "none"
 
 
-def clean_commands(commands: DataFrame) -> DataFrame:
+def clean_commands(commands: DataFrame, lifetimes: bool = True) -> DataFrame:
     """Each ``seq`` once, ``op`` upper-cased, times as epoch microseconds, with the store's clock.
 
     The clock is the largest command time up to and including each command,
-    over the whole log.
+    over the whole log; it is left null when lifetimes are ignored.
     """
     once = commands.dropDuplicates(["seq"]).withColumn("op_text", F.col("op")).withColumn("op", F.upper("op"))
     once = once.withColumn("ts_us", F.unix_micros("ts"))
+    if not lifetimes:
+        return once.withColumn("clock", F.lit(None).cast("long"))
     return running(once, [], "seq", "ts_us", "clock", how="max")
 
 
@@ -233,8 +235,10 @@ def evaluate(
     s_incs = rows.where(
         (F.col("op") == "INCRBY") & F.col("reason").isNull() & (F.col("kind") == STRING)
         & (F.col("ord") >= F.col("creator_ord"))
-    ).select("key", "kseg", "ord", parse_int64("base").alias("start"), "inc")
-    s_done = _sum_increments(s_incs, ["key", "kseg"], checkpoint)
+    ).select(
+        "key", "kseg", F.lit(None).cast("string").alias("field"), F.lit(-1).cast("long").alias("fseg"),
+        "ord", parse_int64("base").alias("start"), "inc",
+    )
 
     # Hash fields: HSET starts a field sub-segment; HINCRBY adds within it.
     in_hash = (F.col("kind") == HASH) & (F.col("ord") >= F.col("creator_ord")) & F.col("op").isin("HSET", "HINCRBY")
@@ -249,16 +253,16 @@ def evaluate(
         "fbase", F.when(F.col("fseg") == 0, F.lit("0")).otherwise(F.col("fbase"))
     )
     f_reason = F.when((F.col("op") == "HINCRBY") & parse_int64("fbase").isNull(), "not_integer")
-    fields = fields.withColumn("f_reason", f_reason)
+    fields = checkpoint(fields.withColumn("f_reason", f_reason))
     f_incs = fields.where((F.col("op") == "HINCRBY") & F.col("f_reason").isNull()).select(
         "key", "kseg", "field", "fseg", "ord", parse_int64("fbase").alias("start"), "inc"
     )
-    f_done = _sum_increments(f_incs, ["key", "kseg", "field", "fseg"], checkpoint)
+    # One pass decides string and field increments together; a string's
+    # group has no field and sub-segment -1.
+    done = _sum_increments(s_incs.unionByName(f_incs), ["key", "kseg", "field", "fseg"], checkpoint)
 
     field_info = fields.select("key", "ord", "field", "fseg", "fbase", "f_reason")
-    applied = s_done.select("key", "ord", F.col("ok").alias("_s_ok")).unionByName(
-        f_done.select("key", "ord", F.col("ok").alias("_s_ok"))
-    )
+    applied = done.select("key", "ord", F.col("ok").alias("_s_ok"))
     out = join_on(rows, field_info, ["key", "ord", "field"], "left").join(applied, ["key", "ord"], "left")
     reason = F.coalesce(
         F.col("reason"),

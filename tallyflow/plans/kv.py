@@ -16,7 +16,7 @@ from tallyflow.sources.tables import read_table
 
 def _replay(spark: SparkSession, tables_dir: str, lifetimes: bool):
     snapshot = read_table(spark, tables_dir, "kv_snapshot")
-    commands = kv.clean_commands(read_table(spark, tables_dir, "kv_commands"))
+    commands = kv.clean_commands(read_table(spark, tables_dir, "kv_commands"), lifetimes)
     return kv.replay(snapshot, commands, lifetimes, checkpoint=lambda df: materialize(spark, df, "kv_step"))
 
 

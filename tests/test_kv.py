@@ -61,7 +61,7 @@ def test_replay_with_lifetimes(spark, data_root, tables):
 
 def _replay(spark, snapshot_rows, command_rows, lifetimes):
     snapshot = spark.createDataFrame(snapshot_rows, KV_SNAPSHOT)
-    commands = kv.clean_commands(spark.createDataFrame(command_rows, KV_COMMANDS))
+    commands = kv.clean_commands(spark.createDataFrame(command_rows, KV_COMMANDS), lifetimes)
     evaluated, clock = kv.replay(snapshot, commands, lifetimes, lambda df: materialize(spark, df, "kv_test"))
     store = kv.final_store(evaluated, clock if lifetimes else None).collect()
     errors = sorted((r.seq, r.reason) for r in evaluated.where(F.col("reason").isNotNull() & F.col("seq").isNotNull()).collect())
