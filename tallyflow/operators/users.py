@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.shipping import ship_by_value
-from tallyflow.operators.sequence import number_within
 
 ship_by_value(__name__)
 
@@ -29,15 +28,16 @@ def of_op(changes: DataFrame, op: str) -> DataFrame:
 def new_ids(table: DataFrame, changes: DataFrame, inserts: DataFrame) -> DataFrame:
     """Give every insert without an id a new one, used by no row of the table or the feed.
 
-    Ids start above the largest id anywhere and follow ``change_id`` order;
-    the numbering is done in blocks of change ids, so it stays parallel.
+    The new id is the insert's ``change_id`` (unique in the feed) shifted above
+    the largest id anywhere, so ids follow change order and need no
+    numbering pass; one small aggregate finds the shift.
     """
-    top = table.select(F.max("id").alias("m")).unionByName(changes.select(F.max("id").alias("m"))).agg(
-        F.max("m")
-    ).first()[0]
-    start = (top or 0) + 1
-    numbered = number_within(inserts.withColumn("_all", F.lit(0)), ["_all"], "change_id", out="_n")
-    return numbered.withColumn("id", F.lit(start) + F.col("_n")).drop("_all", "_n")
+    ids = table.select(F.col("id").alias("_id"), F.lit(None).cast("long").alias("_cid")).unionByName(
+        changes.select(F.col("id").alias("_id"), F.col("change_id").alias("_cid"))
+    )
+    top, first = ids.agg(F.max("_id"), F.min("_cid")).first()
+    shift = max(top or 0, 0) + 1 - (first or 0)
+    return inserts.withColumn("id", F.col("change_id") + F.lit(shift))
 
 
 def delete_rows(table: DataFrame, deletes: DataFrame) -> DataFrame:
