@@ -5,7 +5,6 @@ from collections import Counter
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tallyflow.operators import windows
 from tallyflow.plans import lines, lines_sql, log

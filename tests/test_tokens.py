@@ -1,7 +1,6 @@
 """Tokenizing: the split rule of the counting jobs."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyflow.functions.numbers import is_int64, parse_int64
 from tallyflow.functions.text import slot_start, tokens
