@@ -74,3 +74,15 @@ def run_to_end(
 def echo(df: DataFrame, rows: int = 10) -> None:
     """Print the first ``rows`` rows of a batch to the console."""
     df.show(rows, truncate=False)
+
+
+def materialize_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """``df`` written at ``path`` on the first call and read back on every later one.
+
+    A job that restarts on its checkpoint reuses the table it started from.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        df.write.parquet(path)
+        return spark.read.parquet(path)

@@ -50,8 +50,8 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str], start
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def number_batch(batch: DataFrame, progress: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
-    """Records of one micro-batch with ``batch_id``, and the progress after it.
+def number_batch(batch: DataFrame, progress: DataFrame, cap: int) -> DataFrame:
+    """Records of one micro-batch with ``batch_id``.
 
     Copies and offsets below a partition's saved next offset are dropped; the
     rest are numbered in offset order, continuing from the records already
@@ -62,21 +62,19 @@ def number_batch(batch: DataFrame, progress: DataFrame, cap: int) -> tuple[DataF
         F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))
     )
     numbered = L.capped_batches(fresh.drop("_from"), cap=1)
-    numbered = numbered.withColumn(
-        "batch_id", F.expr(f"(coalesce(records_read, 0) + n) div {int(cap)}")
-    ).drop("records_read")
-    moved = numbered.groupBy(*L.PARTITION_KEY).agg(
-        F.count(F.lit(1)).alias("_read"), (F.max("offset") + 1).alias("_next")
+    return numbered.withColumn("batch_id", F.expr(f"(coalesce(records_read, 0) + n) div {int(cap)}")).drop(
+        "records_read"
     )
-    after = (
-        progress.join(moved, L.PARTITION_KEY, "full_outer")
-        .select(
-            *L.PARTITION_KEY,
-            (F.coalesce("records_read", F.lit(0)) + F.coalesce("_read", F.lit(0))).alias("records_read"),
-            F.coalesce("_next", "next_offset").alias("next_offset"),
-        )
+
+
+def advance(progress: DataFrame, records: DataFrame) -> DataFrame:
+    """The progress table after reading ``records``: records read and next offset per partition."""
+    moved = records.groupBy(*L.PARTITION_KEY).agg(F.count(F.lit(1)).alias("_read"), (F.max("offset") + 1).alias("_next"))
+    return progress.join(moved, L.PARTITION_KEY, "full_outer").select(
+        *L.PARTITION_KEY,
+        (F.coalesce("records_read", F.lit(0)) + F.coalesce("_read", F.lit(0))).alias("records_read"),
+        F.coalesce("_next", "next_offset").alias("next_offset"),
     )
-    return numbered, after
 
 
 def capped_stream(
@@ -95,6 +93,8 @@ def capped_stream(
     handler fails is read again from the same positions.
     """
     progress_root = f"{job_root}/progress"
+    if starts is not None:
+        starts = B.materialize_once(spark, starts, f"{job_root}/starts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         progress = B.read_version(spark, progress_root, batch_id - 1, PROGRESS_SCHEMA)
@@ -106,11 +106,11 @@ def capped_stream(
             # No records: the batch action is skipped and the positions carry over.
             B.write_version(progress, progress_root, batch_id)
             return
-        records, after = number_batch(batch, progress, cap)
         stage = f"{job_root}/records/batch={int(batch_id)}"
-        records.write.mode("overwrite").parquet(stage)
-        handle_records(spark.read.parquet(stage), batch_id)
-        B.write_version(after, progress_root, batch_id)
+        number_batch(batch, progress, cap).write.mode("overwrite").parquet(stage)
+        records = spark.read.parquet(stage)
+        handle_records(records, batch_id)
+        B.write_version(advance(progress, records), progress_root, batch_id)
 
     B.run_to_end(stream, f"{job_root}/checkpoint", handle)
 
