@@ -81,6 +81,37 @@ def running_word_totals(spark: SparkSession, stream: DataFrame, job_root: str, e
     return B.read_batches(spark, out_root, RUNNING_SCHEMA).groupBy("batch_start", "word").agg(F.max("total").alias("total"))
 
 
+def running_word_totals_live(spark: SparkSession, stream: DataFrame, job_root: str, every: str | None = None) -> DataFrame:
+    """The running word count kept in Spark's state store, for a live spool.
+
+    A streaming aggregate in update mode keeps one total per word in the
+    state store (configure the RocksDB provider for large state) and touches
+    only the words of each micro-batch. Each row also carries the latest arrival slot of its word,
+    which is the micro-batch's slot when every micro-batch is one 2-second
+    arrival batch (a 2-second processing-time trigger on files that land as
+    they arrive). A backlog read at once puts several slots in one
+    micro-batch; :func:`running_word_totals` is exact for that case.
+    """
+    out_root = f"{job_root}/out"
+    totals = (
+        explode_words(with_batch_start(stream), keep=["batch_start"])
+        .groupBy("word")
+        .agg(F.max("batch_start").alias("batch_start"), F.count(F.lit(1)).alias("total"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        B.write_batch(batch.select("batch_start", "word", "total"), out_root, batch_id)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(handle).option(
+        "checkpointLocation", f"{job_root}/checkpoint"
+    )
+    if every is not None:
+        writer.trigger(processingTime=every).start()
+        return B.read_batches(spark, out_root, RUNNING_SCHEMA)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return B.read_batches(spark, out_root, RUNNING_SCHEMA).select("batch_start", "word", "total")
+
+
 def _print_lines(rows) -> None:
     for row in rows:
         print(row.value)
