@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.shipping import ship_by_value
+from tallyflow.session import materialize
 
 ship_by_value(__name__)
 
@@ -226,25 +227,32 @@ def _row_events(table: DataFrame, changes: DataFrame, fresh: DataFrame) -> tuple
     return events, untouched
 
 
+def _write_step(df: DataFrame) -> DataFrame:
+    return materialize(df.sparkSession, df, "user_changes_step")
+
+
 def apply_transactions(
     table: DataFrame,
     changes: DataFrame,
-    checkpoint=lambda df: df,
+    checkpoint=None,
     max_rounds: int = 1000,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the feed transaction by transaction: (new table, per-transaction outcome).
 
     A transaction fails, changing nothing, on an unknown op or an insert of
     an id in use at that moment. Whether an id is in use depends on earlier
-    transactions' outcomes, so outcomes are found in rounds: each round
-    replays every touched row identity (grouped by identity, each group a
-    handful of events; a task walks its identities in order) under the
-    previous round's outcomes, and rounds stop
-    when no outcome changes. A transaction's outcome depends only on earlier
-    ones, so the stable outcome is the one of applying them in order; the
-    rounds needed grow with chains of transactions that depend on each
-    other, not with the feed.
+    transactions' outcomes, so outcomes are found in rounds. Each round
+    replays every touched row identity through its own events (a handful
+    per row; rows are hash-partitioned by identity and each task walks its
+    rows in order) under the previous round's outcomes. Rounds stop when no
+    outcome changes. A transaction's outcome depends only on earlier ones,
+    so the stable outcome is the one of applying them in order; the rounds
+    needed grow with chains of transactions that depend on each other, not
+    with the feed. ``checkpoint`` writes each step (by default under the
+    session's checkpoint folder).
     """
+    if checkpoint is None:
+        checkpoint = _write_step
     changes = checkpoint(changes.select("change_id", "txn_id", "op", "id", "name", "nickname"))
     fresh = checkpoint(new_ids(table, changes, of_op(changes, "insert").where(F.col("id").isNull())))
     events, untouched = _row_events(table, changes, fresh)
