@@ -149,6 +149,13 @@ def event_time_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_jobs.event_time_windows(spark, _log(spark, tables_dir), work_path(spark, "event_windows"))
 
 
+def multi_topic_word_count(
+    spark: SparkSession, tables_dir: str, topics: Sequence[str] = ("wordfeed", "digits")
+) -> DataFrame:
+    """Words of messages from several subscribed topics, counted per capped batch, first rows printed."""
+    return log_jobs.word_counts(spark, _log(spark, tables_dir, topics), work_path(spark, "multi_topic_words"))
+
+
 def checkpointed_topic_batch_sizes(spark: SparkSession, tables_dir: str, topic: str = "notices") -> DataFrame:
     """Records per capped batch of a topic stream that resumes from its checkpoint."""
     return log_jobs.batch_sizes(spark, _log(spark, tables_dir, [topic]), work_path(spark, "batch_sizes"))

@@ -6,7 +6,14 @@ whatever the micro-batches were.
 """
 
 from tallyflow.plans.lines_sql import BATCH_START, LINE_TOKENS
-from tallyflow.plans.log_sql import BATCHED, RECORDS, SAVED, TOPIC_BATCH_SIZES_WITH_OFFSET_TREE_SQL, _group_starts
+from tallyflow.plans.log_sql import (
+    BATCHED,
+    MULTI_TOPIC_WORD_COUNT_SQL,
+    RECORDS,
+    SAVED,
+    TOPIC_BATCH_SIZES_WITH_OFFSET_TREE_SQL,
+    _group_starts,
+)
 
 READ_LINES_SQL = "SELECT file_name, line_no, received_at, value FROM line_feed"
 
@@ -104,4 +111,5 @@ __all__ = [
     "COMMIT_BATCH_IDEMPOTENT_SQL",
     "TOPIC_COUNT_WITH_OFFSET_LEDGER_SQL",
     "SAVED",
+    "MULTI_TOPIC_WORD_COUNT_SQL",
 ]

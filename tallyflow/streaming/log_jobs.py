@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.shipping import ship_by_value
 from tallyflow.functions.text import utf8
 from tallyflow.operators import log as L
-from tallyflow.operators.words import count_by
+from tallyflow.operators.words import count_by, explode_words, top_per_group
 from tallyflow.streaming import batches as B
 from tallyflow.streaming.counters import apply_increments
 
@@ -134,6 +134,29 @@ def batch_sizes(spark: SparkSession, stream: DataFrame, job_root: str, starts: D
     return B.read_batches(spark, out, schema).groupBy("batch_id").agg(F.sum("records").cast("long").alias("records"))
 
 
+def word_counts(spark: SparkSession, stream: DataFrame, job_root: str, echo_rows: int = 10) -> DataFrame:
+    """Words of message values counted per capped batch, each batch's first rows printed.
+
+    Each micro-batch stores its counts per capped batch under its own id; a
+    capped batch that spans two micro-batches is summed when read.
+    """
+    out = f"{job_root}/counts"
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        counts = count_by(explode_words(values(records), keep=["batch_id"]), ["batch_id", "word"])
+        B.write_batch(counts, out, batch_id)
+        if echo_rows:
+            written = spark.read.parquet(B.batch_path(out, batch_id))
+            B.echo(top_per_group(written, ["batch_id"], [F.col("word")], echo_rows, rank=None).orderBy("batch_id", "word"),
+                   echo_rows * 1000)
+
+    capped_stream(spark, stream, job_root, handle)
+    schema = T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
+    ])
+    return B.read_batches(spark, out, schema).groupBy("batch_id", "word").agg(F.sum("count").cast("long").alias("count"))
+
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("batch_id", T.LongType()),
