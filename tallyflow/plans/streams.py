@@ -53,6 +53,11 @@ def socket_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spool_jobs.running_word_totals(spark, _lines(spark, tables_dir), work_path(spark, "running_count"))
 
 
+def preview_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable preview of each arrival batch, printed as batches arrive: first ten words by bytes, with counts."""
+    return spool_jobs.batch_previews(spark, _lines(spark, tables_dir), work_path(spark, "previews"))
+
+
 def socket_words_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word-total table after adding every batch's word counts."""
     totals = read_table(spark, tables_dir, "word_totals")

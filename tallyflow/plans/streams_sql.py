@@ -5,7 +5,7 @@ written for DuckDB. A streaming job's stored result must equal the statement
 whatever the micro-batches were.
 """
 
-from tallyflow.plans.lines_sql import BATCH_START, LINE_TOKENS
+from tallyflow.plans.lines_sql import BATCH_START, LINE_TOKENS, PREVIEW_WORDS_SQL
 from tallyflow.plans.log_sql import (
     BATCHED,
     MULTI_TOPIC_WORD_COUNT_SQL,
@@ -112,4 +112,5 @@ __all__ = [
     "TOPIC_COUNT_WITH_OFFSET_LEDGER_SQL",
     "SAVED",
     "MULTI_TOPIC_WORD_COUNT_SQL",
+    "PREVIEW_WORDS_SQL",
 ]

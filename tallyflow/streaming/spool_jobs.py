@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.shipping import ship_by_value
-from tallyflow.operators.words import count_by, explode_words, with_batch_start
+from tallyflow.operators.words import count_by, explode_words, top_per_group, with_batch_start
 from tallyflow.streaming import batches as B
 from tallyflow.streaming.counters import apply_increments
 
@@ -112,6 +112,35 @@ def running_word_totals_live(spark: SparkSession, stream: DataFrame, job_root: s
     return B.read_batches(spark, out_root, RUNNING_SCHEMA).select("batch_start", "word", "total")
 
 
+def batch_previews(spark: SparkSession, stream: DataFrame, job_root: str, rows: int = 10, echo: bool = True) -> DataFrame:
+    """Per arrival batch, its first ``rows`` words in byte order with their counts.
+
+    Every micro-batch stores its counts per slot and word and prints the
+    preview of the slots it holds; a slot split over micro-batches is summed
+    when read, and the preview is taken after.
+    """
+    out_root = f"{job_root}/counts"
+    schema = T.StructType([
+        T.StructField("batch_start", T.TimestampType()), T.StructField("word", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ])
+
+    def preview(counts: DataFrame) -> DataFrame:
+        return top_per_group(counts, ["batch_start"], [F.col("word")], rows, rank=None).select("batch_start", "word", "count")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = count_by(explode_words(with_batch_start(batch), keep=["batch_start"]), ["batch_start", "word"])
+        B.write_batch(counts, out_root, batch_id)
+        if echo:
+            B.echo(preview(spark.read.parquet(B.batch_path(out_root, batch_id))).orderBy("batch_start", "word"), 1_000_000)
+
+    B.run_to_end(stream, f"{job_root}/checkpoint", handle)
+    stored = B.read_batches(spark, out_root, schema).groupBy("batch_start", "word").agg(
+        F.sum("count").cast("long").alias("count")
+    )
+    return preview(stored)
+
+
 def _print_lines(rows) -> None:
     for row in rows:
         print(row.value)
