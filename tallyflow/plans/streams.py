@@ -161,6 +161,11 @@ def multi_topic_word_count(
     return log_jobs.word_counts(spark, _log(spark, tables_dir, topics), work_path(spark, "multi_topic_words"))
 
 
+def batch_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in each non-empty capped batch of the whole log, read as a stream; empty batches are skipped."""
+    return log_jobs.batch_sizes(spark, _log(spark, tables_dir), work_path(spark, "record_counts"))
+
+
 def checkpointed_topic_batch_sizes(spark: SparkSession, tables_dir: str, topic: str = "notices") -> DataFrame:
     """Records per capped batch of a topic stream that resumes from its checkpoint."""
     return log_jobs.batch_sizes(spark, _log(spark, tables_dir, [topic]), work_path(spark, "batch_sizes"))

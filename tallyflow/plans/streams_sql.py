@@ -7,6 +7,7 @@ whatever the micro-batches were.
 
 from tallyflow.plans.lines_sql import BATCH_START, LINE_TOKENS, PREVIEW_WORDS_SQL
 from tallyflow.plans.log_sql import (
+    BATCH_RECORD_COUNT_SQL,
     BATCHED,
     MULTI_TOPIC_WORD_COUNT_SQL,
     RECORDS,
@@ -113,4 +114,5 @@ __all__ = [
     "SAVED",
     "MULTI_TOPIC_WORD_COUNT_SQL",
     "PREVIEW_WORDS_SQL",
+    "BATCH_RECORD_COUNT_SQL",
 ]

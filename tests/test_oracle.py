@@ -70,6 +70,7 @@ CASES = [
     (streams, streams_sql, "commit_batch_idempotent"),
     (streams, streams_sql, "multi_topic_word_count"),
     (streams, streams_sql, "preview_words"),
+    (streams, streams_sql, "batch_record_count"),
     (streams, streams_sql, "topic_count_with_offset_ledger"),
 ]
 
