@@ -113,12 +113,17 @@ def top_keys_per_topic(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 
 def hourly_topic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, null keys, distinct keys and value bytes per topic and hour."""
-    recs = L.records(_log(spark, tables_dir)).withColumn("hour", hour_start("timestamp"))
+    # Values are reduced to their length before copies are dropped, so the
+    # shuffle carries no payloads.
+    slim = _log(spark, tables_dir).select(
+        *L.RECORD_KEY, "key", hour_start("timestamp").alias("hour"), F.octet_length("value").alias("_bytes")
+    )
+    recs = L.records(slim)
     return recs.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
         F.countDistinct("key").alias("distinct_keys"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("value_bytes"),
     )
 
 
