@@ -246,10 +246,11 @@ def event_time_windows(spark: SparkSession, stream: DataFrame, job_root: str, wi
     """
     out = f"{job_root}/view"
     counted = (
-        stream.withWatermark("timestamp", watermark)
+        stream.select(*L.RECORD_KEY, "timestamp", F.col("value").isNull().alias("_null_value"))
+        .withWatermark("timestamp", watermark)
         .dropDuplicates(L.RECORD_KEY)
         .groupBy("topic", F.window("timestamp", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_null_value"), 1)).alias("null_values"))
         .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "null_values")
     )
 
