@@ -59,7 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tallyflow-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

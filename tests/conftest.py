@@ -20,6 +20,6 @@ def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="tallyflow-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyflow-tests-"))
     yield session
     session.stop()
