@@ -2,10 +2,11 @@
 
 Documents with equal sets form one node. Nodes that agree on all minima of a
 band meet in a bucket. Every bucket first compares its nodes only with its
-smallest one. What is still apart in some bucket after joining the confirmed
-links is then compared too, so copies cost one comparison each and no link is
-lost. Of each minimum only two bits travel for the estimate that picks the
-pairs worth an exact comparison.
+centre, the one that meets most others. Nodes still apart from their centre's
+component are then compared with the rest of the bucket, the likeliest partner
+first. So copies cost about one comparison each and no link is lost. Of each
+minimum only two bits travel for the estimate that picks the pairs worth an
+exact comparison.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from tallyflow.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-#: A pair of similarity 0.8 shares no band with probability 6e-6, one of 0.85 with 7e-9.
-BANDS, ROWS = 32, 5
+#: A pair of similarity 0.8 shares no band with probability 6e-4, one of 0.85 with 3e-6.
+BANDS, ROWS = 40, 8
 MINIMA = BANDS * ROWS
 BITS = 2
-#: Estimates spread by 0.04 at most; pairs this far below the limit are not similar.
-SLACK = 0.2
+#: Estimates have a standard deviation of at most 0.027 from 0.8 on; pairs this far below a limit do not reach it.
+SLACK = 0.12
 SKETCH = "n_shingles bigint, set_digest binary, bands array<bigint>, low_bits array<bigint>"
 
 
@@ -130,31 +131,63 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def still_apart(members: DataFrame, links: DataFrame, components: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
-    """Pairs that share a bucket but no component yet, unless their nearest known nodes rule them out.
+def with_centres(rows: DataFrame) -> DataFrame:
+    """Buckets of two nodes and more, ``band, node, centre``, from ``band, node``.
 
-    A node's anchor is a node it is known to be similar to, or itself. Distance
-    (1 - similarity) obeys the triangle inequality, so two similar nodes have
-    anchors at most three times the limit's distance apart.
+    The centre is the node with the fullest buckets: in a group of edited copies
+    that is one close to the original, to which most others are similar.
     """
-    anchors = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("anchor"))
-    labelled = (
-        members.join(components, "node", "left")
-        .join(anchors, "node", "left")
-        .select("band", "node", F.coalesce("component", "node").alias("part"), F.coalesce("anchor", "node").alias("anchor"))
+    shared = rows.groupBy("band").count().where(F.col("count") > 1)
+    members = materialize(rows.sparkSession, rows.join(shared, "band"), "buckets")
+    met = members.groupBy("node").agg(F.sum("count").alias("met"))
+    centres = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", (-F.col("node")).alias("first"))).alias("centre"))
+    return members.join(centres, "band").select("band", "node", (-F.col("centre.first")).alias("centre"))
+
+
+def still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` with their estimated similarity that share a bucket but no component yet.
+
+    Only nodes outside their centre's component look for partners, and a pair
+    comes up in the first band that it shares.
+    """
+    part = F.coalesce("component", "node")
+    labelled = members.join(components, "node", "left").withColumn("part", part).drop("component")
+    centre_part = labelled.where("node = centre").select("band", F.col("part").alias("main"))
+    labelled = labelled.join(centre_part, "band")
+    mixed_bands = labelled.where("part != main").select("band").distinct()
+    labelled = materialize(members.sparkSession, labelled.join(mixed_bands, "band").join(nodes, "node"), "apart")
+    columns = {"node": "a", "part": "part_a", "low_bits": "one", "bands": "bands_a"}
+    outside = labelled.where("part != main").select("band", *(F.col(c).alias(n) for c, n in columns.items()))
+    every = labelled.select(
+        F.col("band").alias("band_b"),
+        F.col("node").alias("b"),
+        F.col("part").alias("part_b"),
+        (F.col("part") == F.col("main")).alias("inside"),
+        F.col("low_bits").alias("two"),
+        F.col("bands").alias("bands_b"),
     )
-    mixed_bands = labelled.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    labelled = materialize(members.sparkSession, labelled.join(mixed_bands.select("band"), "band"), "apart")
-    groups = labelled.select("band", "part", "anchor").distinct()
-    other = groups.select("band", F.col("part").alias("other"), F.col("anchor").alias("b"))
-    near = groups.withColumnRenamed("anchor", "a").join(other, "band").where("part < other")
-    near = near.join(likely(near.select("a", "b").distinct(), nodes, 1 - 3 * (1 - limit) - SLACK), ["a", "b"])
-    return (
-        near.join(labelled.select("band", F.col("anchor").alias("a"), F.col("node").alias("x")), ["band", "a"])
-        .join(labelled.select("band", F.col("anchor").alias("b"), F.col("node").alias("y")), ["band", "b"])
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
+    first_shared = F.expr("bands_a[array_position(zip_with(bands_a, bands_b, (x, y) -> x = y), true) - 1]")
+    worth = (
+        (F.col("band") == F.col("band_b"))
+        & (F.col("part_a") != F.col("part_b"))
+        & (F.col("inside") | (F.col("a") < F.col("b")))
+        & (estimated("one", "two") >= least)
+        & (first_shared == F.col("band"))
     )
+    return outside.join(every, worth).select("a", "b", estimated("one", "two").alias("similar"))
+
+
+def between_components(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose nodes are not in one component."""
+    one, two = components.toDF("a", "part_a"), components.toDF("b", "part_b")
+    apart = F.coalesce("part_a", "a") != F.coalesce("part_b", "b")
+    return pairs.join(one, "a", "left").join(two, "b", "left").where(apart).select("a", "b")
+
+
+def joined_by(spark: SparkSession, components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after adding more links."""
+    links = materialize(spark, links, "links")
+    return components if links.isEmpty() else connected_components(spark, components.toDF("a", "b").union(links))
 
 
 def near_duplicates(
@@ -175,12 +208,9 @@ def near_duplicates(
     nodes = filled.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     nodes = nodes.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
 
-    rows = nodes.select("node", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(spark, rows.join(shared, "band").select("band", "centre", "node"), "buckets")
-    nodes = materialize(
-        spark, nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "low_bits"), "nodes"
-    )
+    members = materialize(spark, with_centres(nodes.select("node", F.explode("bands").alias("band"))), "centres")
+    nodes = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "low_bits", "bands")
+    nodes = materialize(spark, nodes, "nodes")
     texts = documents.select(F.col("doc_id").alias("node"), "text").join(nodes.select("node"), "node", "left_semi")
     sets = texts.dropDuplicates(["node"]).select("node", shingles(size)("text").alias("shingles"))
     sets = materialize(spark, sets, "shingles")
@@ -188,11 +218,10 @@ def near_duplicates(
     stars = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(spark, confirmed(likely(stars, nodes, limit - SLACK), sets, percent), "links")
     components = connected_components(spark, links)
-    apart = still_apart(members, links, components, nodes, limit)
-    more = materialize(spark, confirmed(likely(apart, nodes, limit - SLACK), sets, percent), "links")
-    if not more.isEmpty():
-        joined = components.select(F.col("component").alias("a"), F.col("node").alias("b"))
-        components = connected_components(spark, joined.union(more))
+    apart = materialize(spark, still_apart(members, components, nodes, limit - SLACK), "pairs")
+    likeliest = apart.groupBy("a").agg(F.max_by("b", "similar").alias("b"))
+    components = joined_by(spark, components, confirmed(likeliest, sets, percent))
+    components = joined_by(spark, components, confirmed(between_components(apart, components), sets, percent))
 
     own = sketches.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_digest")).alias("set_digest"))
     component = F.coalesce("component", "node", "doc_id")
