@@ -3,8 +3,8 @@
 Documents with equal sets form one node. Nodes that agree on all minima of a
 band meet in a bucket. Every bucket first compares its nodes only with its
 centre, the one that meets most others. Nodes still apart from their centre's
-component are then compared with the rest of the bucket, the likeliest partner
-first. So copies cost about one comparison each and no link is lost. Of each
+component are then compared with some other member of it, and at last with the
+rest of the bucket, the likeliest partner first. So copies cost about one comparison each and no link is lost. Of each
 minimum only two bits travel for the estimate that picks the pairs worth an
 exact comparison.
 """
@@ -28,7 +28,7 @@ BANDS, ROWS = 40, 8
 MINIMA = BANDS * ROWS
 BITS = 2
 #: Estimates have a standard deviation of at most 0.027 from 0.8 on; pairs this far below a limit do not reach it.
-SLACK = 0.12
+SLACK = 0.1
 SKETCH = "n_shingles bigint, set_digest binary, bands array<bigint>, low_bits array<bigint>"
 
 
@@ -144,6 +144,17 @@ def with_centres(rows: DataFrame) -> DataFrame:
     return members.join(centres, "band").select("band", "node", (-F.col("centre.first")).alias("centre"))
 
 
+def second_tries(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of nodes outside their centre's component and one random node inside it, per bucket."""
+    part = F.coalesce("component", "node")
+    labelled = members.join(components, "node", "left").withColumn("part", part)
+    main = labelled.where("node = centre").select("band", F.col("part").alias("main"))
+    labelled = labelled.join(main, "band")
+    inside = labelled.where("part = main and node != centre")
+    chosen = inside.groupBy("band").agg(F.max_by("node", F.xxhash64("node", "band")).alias("a"))
+    return labelled.where("part != main").join(chosen, "band").select("a", F.col("node").alias("b")).distinct()
+
+
 def still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """Pairs ``a, b`` with their estimated similarity that share a bucket but no component yet.
 
@@ -218,6 +229,8 @@ def near_duplicates(
     stars = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(spark, confirmed(likely(stars, nodes, limit - SLACK), sets, percent), "links")
     components = connected_components(spark, links)
+    tries = likely(second_tries(members, components), nodes, limit - SLACK)
+    components = joined_by(spark, components, confirmed(tries, sets, percent))
     apart = materialize(spark, still_apart(members, components, nodes, limit - SLACK), "pairs")
     likeliest = apart.groupBy("a").agg(F.max_by("b", "similar").alias("b"))
     components = joined_by(spark, components, confirmed(likeliest, sets, percent))
