@@ -27,6 +27,7 @@ CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
 #: Boundaries this near the end of a chunk may depend on what follows it.
 MARGIN_CHARS = 8
+ROWS_AT_ONCE = 200
 
 
 def read_ranks(tokenizer_dir: str | None = None, file: str = RANKS_FILE) -> bytes:
@@ -38,13 +39,18 @@ def ranks_of(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
+def few(values: pd.Series) -> Iterator[pd.Series]:
+    """A batch in small parts, so that results do not pile up beside it."""
+    return (values.iloc[i : i + ROWS_AT_ONCE] for i in range(0, len(values), ROWS_AT_ONCE))
+
+
 def encoder(ranks: bytes):
     """A column function from text to token ids, as little-endian unsigned 32-bit integers."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         coding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks_of(ranks), special_tokens={})
-        for texts in batches:
+        for texts in (part for batch in batches for part in few(batch)):
             yield pd.Series([np.array(coding.encode_ordinary(t or ""), "<u4").tobytes() for t in texts], dtype=object)
 
     return encode
@@ -56,7 +62,7 @@ def decoder(ranks: bytes):
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = {rank: token for token, rank in ranks_of(ranks).items()}.__getitem__
-        for ids in batches:
+        for ids in (part for batch in batches for part in few(batch)):
             yield pd.Series([b"".join(map(token, np.frombuffer(i, "<u4").tolist())) for i in ids], dtype=object)
 
     return decode
