@@ -9,6 +9,7 @@ Each piece then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -24,6 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 CACHED_WORDS = 500_000
+SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
 RANK_BLOCK_ROWS = 1_000_000
 
 
@@ -36,7 +38,8 @@ class WordTokens(dict):
     """Each word's token ids as little-endian unsigned 32-bit bytes.
 
     The tokenizer drops white space and never joins words across it, so a
-    text's ids are its words' ids in a row.
+    text's ids are its words' ids in a row. It folds case and takes a full stop
+    or comma after a letter by itself, so words are looked up without either.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,7 +47,7 @@ class WordTokens(dict):
         self.tokenizer.encode_special_tokens = True
 
     def ids(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
+        words = SENTENCE_MARK.sub(rb" \1", (text or "").encode().lower()).split()
         if new := list({word for word in words if word not in self}):
             if len(self) > CACHED_WORDS:
                 self.clear()
