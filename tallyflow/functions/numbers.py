@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 INT64_MAX = 9_223_372_036_854_775_807
 INT64_MIN = -9_223_372_036_854_775_808
 
-_BASE10 = "^-?[0-9]+$"
+_BASE10 = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

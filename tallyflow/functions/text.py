@@ -56,5 +56,5 @@ def hour_start(ts: str | Column) -> Column:
 
 
 def utf8(c: str | Column) -> Column:
-    """Binary message bytes decoded as UTF-8 text (null stays null)."""
-    return F.decode(_col(c), "UTF-8")
+    """Binary message bytes as UTF-8 text; malformed bytes become replacement characters, null stays null."""
+    return F.make_valid_utf8(_col(c).cast("string"))

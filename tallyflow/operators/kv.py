@@ -45,6 +45,9 @@ RESETS = ("SET", "DEL", "EXPIRED")
 # comes first, then the command. Snapshot rows come before every command.
 _STEP = 4
 _SNAPSHOT_VALUE = -3
+# The end of the year 9999, after which no key expires, and a lifetime in seconds that reaches it.
+_LAST_TIME = 253_402_300_799_999_999
+_LONGEST_LIFE = 253_402_300_800
 _SNAPSHOT_DEADLINE = -2
 
 STRING, HASH, NONE = "string", "hash", "none"
@@ -87,7 +90,7 @@ def _events(snapshot: DataFrame, commands: DataFrame, lifetimes: bool, expired:
         "field",
         "arg",
         "clock",
-        F.when((F.col("op") == "EXPIRE") & (secs > 0), F.col("ts_us") + secs * 1_000_000).alias("deadline"),
+        F.when((F.col("op") == "EXPIRE") & (secs > 0), F.least(F.col("ts_us") + F.least(secs, F.lit(_LONGEST_LIFE)) * 1_000_000, F.lit(_LAST_TIME))).alias("deadline"),
     )
     rows = snap.unionByName(cmd_rows)
     if lifetimes:
@@ -298,7 +301,6 @@ def replay(
     commands: DataFrame,
     lifetimes: bool,
     checkpoint,
-    max_rounds: int = 10_000,
 ) -> tuple[DataFrame, int | None]:
     """The evaluated event rows and the store's clock (epoch microseconds) at the end of the log.
 
@@ -311,7 +313,7 @@ def replay(
     commands = checkpoint(commands)
     evaluated = evaluate(snapshot, commands, lifetimes, None, checkpoint)
     if lifetimes:
-        for _ in range(max_rounds):
+        while True:
             found = checkpoint(_expiries(evaluated))
             if found.isEmpty():
                 break

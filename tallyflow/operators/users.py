@@ -235,7 +235,6 @@ def apply_transactions(
     table: DataFrame,
     changes: DataFrame,
     checkpoint=None,
-    max_rounds: int = 1000,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the feed transaction by transaction: (new table, per-transaction outcome).
 
@@ -262,7 +261,7 @@ def apply_transactions(
         F.max((~F.col("op").isin(*OPS)).cast("int")).alias("_bad_op"),
     )
     failed = checkpoint(txns.where(F.col("_bad_op") == 1).select("txn_id"))
-    for _ in range(max_rounds):
+    while True:
         flagged = events.join(failed.withColumn("failed", F.lit(True)), "txn_id", "left").withColumn(
             "failed", F.coalesce("failed", F.lit(False))
         )

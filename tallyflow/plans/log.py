@@ -82,7 +82,7 @@ def dedupe_message_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "dedupe_message_archive")
     deduped = L.records(_log(spark, tables_dir)).sortWithinPartitions(*L.RECORD_KEY)
     deduped.write.partitionBy("topic").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(deduped.schema).parquet(path)
     return back.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
@@ -133,7 +133,7 @@ def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str) -> Data
         F.col("key").isNotNull()
     )
     return keys.groupBy("topic", "hour").agg(
-        F.approx_count_distinct("key", sketches.DISTINCT_RSD).cast("double").alias("distinct_keys_est")
+        sketches.distinct_estimate("key").alias("distinct_keys_est")
     )
 
 

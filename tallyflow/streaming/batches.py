@@ -26,11 +26,19 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if the table at ``path`` was written to its end: Spark adds the marker file last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every stored batch, with its ``batch`` id as a column; empty when none was stored."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
 
 
@@ -38,10 +46,10 @@ def read_version(spark: SparkSession, root: str, version: int, schema: T.StructT
     """State version ``version``, or an empty table before the first one."""
     if version < 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/v={int(version)}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    path = f"{root}/v={int(version)}"
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"state version {version} is missing or incomplete: {path}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
@@ -81,8 +89,6 @@ def materialize_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
 
     A job that restarts on its checkpoint reuses the table it started from.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+    if not is_complete(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,11 +180,8 @@ def commit_counts_with_offsets(spark: SparkSession, stream: DataFrame, job_root:
 
     def handle(records: DataFrame, batch_id: int) -> None:
         target = B.batch_path(commits, batch_id)
-        try:
-            spark.read.parquet(target)
+        if B.is_complete(spark, target):
             return
-        except AnalysisException:
-            pass
         counts = count_by(values(records), ["batch_id", "value"]).select(
             F.lit("count").alias("kind"), "batch_id", "value", "count",
             F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
@@ -247,8 +243,8 @@ def event_time_windows(spark: SparkSession, stream: DataFrame, job_root: str, wi
     out = f"{job_root}/view"
     counted = (
         stream.select(*L.RECORD_KEY, "timestamp", F.col("value").isNull().alias("_null_value"))
-        .withWatermark("timestamp", watermark)
         .dropDuplicates(L.RECORD_KEY)
+        .withWatermark("timestamp", watermark)
         .groupBy("topic", F.window("timestamp", window).alias("w"))
         .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("_null_value"), 1)).alias("null_values"))
         .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "null_values")
