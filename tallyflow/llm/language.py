@@ -28,7 +28,7 @@ LEARNING_ROUNDS = 3
 #: Added to every piece's expected count, so that no piece is impossible.
 SMOOTHING = 0.05
 LONGEST_PIECE = 8
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Words scored together; bounds the table of partial sums.
 WORDS_AT_ONCE = 10_000
 TEXTS_AT_ONCE = 500

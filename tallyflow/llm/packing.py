@@ -24,7 +24,7 @@ from tallyflow.session import materialize
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
 RANK_BLOCK_ROWS = 1_000_000
 

@@ -11,8 +11,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import xxhash
 
-SLICE_WORDS = 500_000
-CACHED_WORDS = 500_000
+SLICE_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):
