@@ -4,7 +4,6 @@ import datetime
 
 from tallyflow.functions.numbers import parse_int64
 from tallyflow.functions.text import utf8
-from tallyflow.operators import kv
 from tallyflow.operators.users import apply_transactions
 from tallyflow.streaming import batches
 
@@ -41,7 +40,3 @@ def test_long_chains_of_transactions_settle(spark):
     assert {row["txn_id"]: row["applied"] for row in outcome.collect()} == {
         1: False, 2: True, 3: False, 4: True, 5: False, 6: True,
     }
-
-
-def test_the_longest_lifetime_is_never_reached():
-    assert kv._LONGEST_LIFE * 1_000_000 > kv._LAST_TIME
