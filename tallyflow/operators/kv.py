@@ -47,6 +47,10 @@ _STEP = 4
 _SNAPSHOT_VALUE = -3
 _SNAPSHOT_DEADLINE = -2
 
+# A lifetime that would pass the end of the year 9999, the last time a timestamp can show, ends there.
+_LAST_MICROS = 253_402_300_799_999_999
+_LONGEST_SECONDS = _LAST_MICROS // 1_000_000
+
 STRING, HASH, NONE = "string", "hash", "none"
 
 
@@ -78,6 +82,7 @@ def _events(snapshot: DataFrame, commands: DataFrame, lifetimes: bool, expired:
     )
     cmds = commands.where(F.col("op").isin(list(OPS if lifetimes else OPS[:-1])))
     secs = parse_int64("arg")
+    ends = F.col("ts_us") + F.least(secs, F.lit(_LONGEST_SECONDS)) * 1_000_000
     cmd_rows = cmds.select(
         "key",
         (F.col("seq") * _STEP + 1).alias("ord"),
@@ -87,7 +92,7 @@ def _events(snapshot: DataFrame, commands: DataFrame, lifetimes: bool, expired:
         "field",
         "arg",
         "clock",
-        F.when((F.col("op") == "EXPIRE") & (secs > 0), F.col("ts_us") + secs * 1_000_000).alias("deadline"),
+        F.when((F.col("op") == "EXPIRE") & (secs > 0), F.least(ends, F.lit(_LAST_MICROS))).alias("deadline"),
     )
     rows = snap.unionByName(cmd_rows)
     if lifetimes:
@@ -298,7 +303,6 @@ def replay(
     commands: DataFrame,
     lifetimes: bool,
     checkpoint,
-    max_rounds: int = 10_000,
 ) -> tuple[DataFrame, int | None]:
     """The evaluated event rows and the store's clock (epoch microseconds) at the end of the log.
 
@@ -311,7 +315,7 @@ def replay(
     commands = checkpoint(commands)
     evaluated = evaluate(snapshot, commands, lifetimes, None, checkpoint)
     if lifetimes:
-        for _ in range(max_rounds):
+        while True:
             found = checkpoint(_expiries(evaluated))
             if found.isEmpty():
                 break

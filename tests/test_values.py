@@ -4,7 +4,9 @@ import datetime
 
 from tallyflow.functions.numbers import parse_int64
 from tallyflow.functions.text import utf8
+from tallyflow.operators import kv
 from tallyflow.operators.users import apply_transactions
+from tallyflow.session import materialize
 from tallyflow.streaming import batches
 
 
@@ -40,3 +42,13 @@ def test_long_chains_of_transactions_settle(spark):
     assert {row["txn_id"]: row["applied"] for row in outcome.collect()} == {
         1: False, 2: True, 3: False, 4: True, 5: False, 6: True,
     }
+
+
+def test_a_lifetime_beyond_all_timestamps_is_never_reached(spark):
+    start = datetime.datetime(2026, 3, 2)
+    rows = [("SET", "a", "1"), ("EXPIRE", "a", str(2**63 - 1)), ("SET", "b", "2"), ("EXPIRE", "b", "1"), ("SET", "c", "3")]
+    log = [(i, start + datetime.timedelta(seconds=i), op, key, None, arg) for i, (op, key, arg) in enumerate(rows)]
+    commands = spark.createDataFrame(log, "seq long, ts timestamp, op string, key string, field string, arg string")
+    snapshot = spark.createDataFrame([], "key string, field string, value string, expires_at timestamp")
+    evaluated, clock = kv.replay(snapshot, kv.clean_commands(commands), True, lambda df: materialize(spark, df))
+    assert {row["key"]: row["value"] for row in kv.final_store(evaluated, clock).collect()} == {"a": "1", "c": "3"}
