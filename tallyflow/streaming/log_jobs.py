@@ -5,8 +5,9 @@ reads from a partition lands in capped batch ``n div cap``. A micro-batch of
 the stream holds a contiguous run of offsets per partition (a Kafka source
 with ``maxOffsetsPerTrigger``, or an archive read in offset order); the
 progress table carries, per partition, how many records were read and the
-next offset, so capped batches continue across micro-batches and records at
-offsets already read are skipped. Every write is keyed by the micro-batch id,
+next offset, so capped batches continue across micro-batches and records
+already read are skipped. Files may arrive out of order: a record below the
+next offset counts if no earlier micro-batch read it. Every write is keyed by the micro-batch id,
 so a replayed micro-batch replaces what it wrote before.
 """
 
@@ -34,6 +35,12 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("next_offset", T.LongType()),
 ])
 
+RECORD_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+])
+
 
 def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str], starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -49,18 +56,34 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str], start
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def number_batch(batch: DataFrame, progress: DataFrame, cap: int) -> DataFrame:
-    """Records of one micro-batch with ``batch_id``.
+def unread(batch: DataFrame, progress: DataFrame, starts: DataFrame | None, earlier: DataFrame | None) -> DataFrame:
+    """The records of one micro-batch that no earlier one read, from each partition's start on.
+
+    Records from a partition's next offset on are new. Only those below it are
+    looked up in ``earlier``, the records read so far (None before the first
+    micro-batch, when the next offset is the start itself).
+    """
+    reached = progress.select(*L.PARTITION_KEY, F.col("next_offset").alias("_next"))
+    placed = batch.join(F.broadcast(reached), L.PARTITION_KEY, "left")
+    ahead = placed.where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).drop("_next")
+    if earlier is None:
+        return ahead
+    behind = placed.where(F.col("offset") < F.col("_next")).drop("_next")
+    if starts is not None:
+        first = F.broadcast(starts.select(*L.PARTITION_KEY, "start_offset"))
+        from_start = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+        behind = behind.join(first, L.PARTITION_KEY, "left").where(from_start).drop("start_offset")
+    return ahead.unionByName(behind.join(earlier.select(*L.RECORD_KEY), L.RECORD_KEY, "left_anti").select(ahead.columns))
+
 
-    Copies and offsets below a partition's saved next offset are dropped; the
-    rest are numbered in offset order, continuing from the records already
+def number_batch(records: DataFrame, progress: DataFrame, cap: int) -> DataFrame:
+    """Unread records of one micro-batch with ``batch_id``, each once.
+
+    They are numbered in offset order, continuing from the records already
     read in their partition.
     """
-    prior = progress.select(*L.PARTITION_KEY, "records_read", F.col("next_offset").alias("_from"))
-    fresh = batch.join(F.broadcast(prior), L.PARTITION_KEY, "left").where(
-        F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))
-    )
-    numbered = L.capped_batches(fresh.drop("_from"), cap=1)
+    prior = F.broadcast(progress.select(*L.PARTITION_KEY, "records_read"))
+    numbered = L.capped_batches(records.join(prior, L.PARTITION_KEY, "left"), cap=1)
     return numbered.withColumn("batch_id", F.expr(f"(coalesce(records_read, 0) + n) div {int(cap)}")).drop(
         "records_read"
     )
@@ -72,7 +95,7 @@ def advance(progress: DataFrame, records: DataFrame) -> DataFrame:
     return progress.join(moved, L.PARTITION_KEY, "full_outer").select(
         *L.PARTITION_KEY,
         (F.coalesce("records_read", F.lit(0)) + F.coalesce("_read", F.lit(0))).alias("records_read"),
-        F.coalesce("_next", "next_offset").alias("next_offset"),
+        F.greatest("_next", "next_offset").alias("next_offset"),
     )
 
 
@@ -105,8 +128,12 @@ def capped_stream(
             # No records: the batch action is skipped and the positions carry over.
             B.write_version(progress, progress_root, batch_id)
             return
-        stage = f"{job_root}/records/batch={int(batch_id)}"
-        number_batch(batch, progress, cap).write.mode("overwrite").parquet(stage)
+        stage = B.batch_path(f"{job_root}/records", batch_id)
+        earlier = None
+        if batch_id > 0:
+            earlier = B.read_batches(spark, f"{job_root}/records", RECORD_SCHEMA).where(F.col("batch") < batch_id)
+        fresh = unread(batch, progress, starts, earlier)
+        number_batch(fresh, progress, cap).write.mode("overwrite").parquet(stage)
         records = spark.read.parquet(stage)
         handle_records(records, batch_id)
         B.write_version(advance(progress, records), progress_root, batch_id)

@@ -125,6 +125,24 @@ def test_capped_batches_continue_across_micro_batches(spark):
     assert sorted(seen) == [(0, o, (o - 10) // 2) for o in range(10, 17)] + [(1, o, (o - 10) // 2) for o in range(10, 13)]
 
 
+def test_files_out_of_offset_order_are_read_once(spark):
+    logdir = f"{tempfile.mkdtemp(prefix='order-')}/log"
+    records = {o: (None, b"v", "t", 0, o, BASE + dt.timedelta(seconds=o)) for o in range(10)}
+    # The second file holds older records, and copies of two records of the first.
+    for offsets in (range(5, 10), [0, 1, 2, 3, 4, 5, 6]):
+        spark.createDataFrame([records[o] for o in offsets], MESSAGE_LOG).coalesce(1).write.mode("append").parquet(logdir)
+    starts = spark.createDataFrame([("t", 0, 2)], "topic string, partition int, start_offset long")
+    seen = []
+
+    def handle(records, batch_id):
+        seen.extend((r.offset, r.batch_id) for r in records.collect())
+
+    stream = spark.readStream.schema(MESSAGE_LOG).option("maxFilesPerTrigger", 1).parquet(stream_path(logdir))
+    log_jobs.capped_stream(spark, stream, f"{logdir}-job", handle, cap=4, starts=starts)
+    assert sorted(offset for offset, _ in seen) == list(range(2, 10))
+    assert Counter(batch for _, batch in seen) == {0: 4, 1: 4}
+
+
 def test_tokens_used_by_streams(spark):
     df = spark.createDataFrame([("a  b ",)], "value string")
     assert df.select(tokens("value")).first()[0] == ["a", "", "b"]
