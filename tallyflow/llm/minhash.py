@@ -29,6 +29,10 @@ MINIMA = BANDS * ROWS
 BITS = 2
 #: Estimates have a standard deviation of at most 0.027 from 0.8 on; pairs this far below a limit do not reach it.
 SLACK = 0.1
+#: So many of a set's smallest shingles are compared before a pair leaves a bucket; smaller sets are compared whole.
+SAMPLE = 1024
+#: For larger sets the share of common shingles in the samples has a standard deviation of 0.011.
+SAMPLE_SLACK = 0.04
 SKETCH = "n_shingles bigint, set_digest binary, bands array<bigint>, low_bits array<bigint>"
 
 
@@ -111,6 +115,26 @@ def estimated(one: str, two: str) -> Column:
     return (1 - unlike / MINIMA - chance) / (1 - chance)
 
 
+def sample_of(shingles: str) -> Column:
+    """The smallest shingles of a sorted set, each cut to its upper 31 bits."""
+    return F.expr(f"transform(slice({shingles}, 1, {SAMPLE}), x -> cast(shiftrightunsigned(x, 33) as int))")
+
+
+def alike(one: str, two: str, least: float) -> Column:
+    """True if the sets behind two samples have about ``least`` of their union in common, or more.
+
+    A full sample says nothing about shingles above its last one, so both are
+    read up to there.
+    """
+    reach = f"least(if(size({one}) < {SAMPLE}, {2**31 - 1}, {one}[{SAMPLE - 1}]), if(size({two}) < {SAMPLE}, {2**31 - 1}, {two}[{SAMPLE - 1}]))"
+    both = (
+        f"if(size({one}) < {SAMPLE} and size({two}) < {SAMPLE}, size({one}) + size({two}),"
+        f" size(filter({one}, x -> x <= {reach})) + size(filter({two}, x -> x <= {reach})))"
+    )
+    common = f"size(array_intersect({one}, {two}))"
+    return F.expr(f"{common} * {1 + least} >= {least} * {both}")
+
+
 def likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """The pairs ``a, b`` whose estimated similarity is at least ``least``."""
     one = nodes.select(F.col("node").alias("a"), F.col("low_bits").alias("one"))
@@ -155,11 +179,13 @@ def second_tries(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.where("part != main").join(chosen, "band").select("a", F.col("node").alias("b")).distinct()
 
 
-def still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+def still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, limit: float) -> DataFrame:
     """Pairs ``a, b`` with their estimated similarity that share a bucket but no component yet.
 
     Only nodes outside their centre's component look for partners, and a pair
-    comes up in the first band that it shares.
+    comes up in the first band that it shares. Edited copies of one text are
+    often just not similar enough to each other, so samples of their sets are
+    compared inside the join, and such pairs never leave it.
     """
     part = F.coalesce("component", "node")
     labelled = members.join(components, "node", "left").withColumn("part", part).drop("component")
@@ -167,7 +193,7 @@ def still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, lea
     labelled = labelled.join(centre_part, "band")
     mixed_bands = labelled.where("part != main").select("band").distinct()
     labelled = materialize(members.sparkSession, labelled.join(mixed_bands, "band").join(nodes, "node"), "apart")
-    columns = {"node": "a", "part": "part_a", "low_bits": "one", "bands": "bands_a"}
+    columns = {"node": "a", "part": "part_a", "low_bits": "one", "bands": "bands_a", "sample": "sample_a"}
     outside = labelled.where("part != main").select("band", *(F.col(c).alias(n) for c, n in columns.items()))
     every = labelled.select(
         F.col("band").alias("band_b"),
@@ -176,14 +202,16 @@ def still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, lea
         (F.col("part") == F.col("main")).alias("inside"),
         F.col("low_bits").alias("two"),
         F.col("bands").alias("bands_b"),
+        F.col("sample").alias("sample_b"),
     )
     first_shared = F.expr("bands_a[array_position(zip_with(bands_a, bands_b, (x, y) -> x = y), true) - 1]")
     worth = (
         (F.col("band") == F.col("band_b"))
         & (F.col("part_a") != F.col("part_b"))
         & (F.col("inside") | (F.col("a") < F.col("b")))
-        & (estimated("one", "two") >= least)
+        & (estimated("one", "two") >= limit - SLACK)
         & (first_shared == F.col("band"))
+        & alike("sample_a", "sample_b", limit - SAMPLE_SLACK)
     )
     return outside.join(every, worth).select("a", "b", estimated("one", "two").alias("similar"))
 
@@ -231,7 +259,8 @@ def near_duplicates(
     components = connected_components(spark, links)
     tries = likely(second_tries(members, components), nodes, limit - SLACK)
     components = joined_by(spark, components, confirmed(tries, sets, percent))
-    apart = materialize(spark, still_apart(members, components, nodes, limit - SLACK), "pairs")
+    sampled = nodes.join(sets.select("node", sample_of("shingles").alias("sample")), "node")
+    apart = materialize(spark, still_apart(members, components, sampled, limit), "pairs")
     likeliest = apart.groupBy("a").agg(F.max_by("b", "similar").alias("b"))
     components = joined_by(spark, components, confirmed(likeliest, sets, percent))
     components = joined_by(spark, components, confirmed(between_components(apart, components), sets, percent))
