@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import utf8
-from tallyflow.operators.sequence import DEFAULT_BLOCK, max_before, number_within, running
+from tallyflow.operators.sequence import DEFAULT_BLOCK, max_before, number_within, running, value_before
 
 RECORD_KEY = ["topic", "partition", "offset"]
 PARTITION_KEY = ["topic", "partition"]
@@ -116,7 +116,7 @@ def capped_batches(
     start offsets first. Numbering runs in offset blocks, so a hot partition
     is spread over many tasks.
     """
-    numbered = number_within(log, PARTITION_KEY, "offset", out="n", block_size=block_size)
+    numbered = number_within(log, PARTITION_KEY, "offset", out="n", block_size=block_size, null_keys=False)
     return numbered.withColumn("batch_id", F.expr(f"n div {int(cap)}"))
 
 
@@ -199,7 +199,7 @@ def unread_at(
     """
     ids = list(ids)
     keyed = records.select(*PARTITION_KEY, "offset", F.unix_micros("timestamp").alias("_ts"))
-    scanned = max_before(keyed, PARTITION_KEY, "offset", "_ts", "_mb", block_size=offset_block)
+    scanned = max_before(keyed, PARTITION_KEY, "offset", "_ts", "_mb", block_size=offset_block, null_keys=False)
     recs = scanned.select(*PARTITION_KEY, "offset", "_ts", F.greatest("_ts", "_mb").alias("_m"))
     queries = snapshots.select(*ids, F.col("next_offset").alias("_o"), F.unix_micros("batch_time").alias("_t"))
     id_nulls = [F.lit(None).cast(snapshots.schema[c].dataType).alias(c) for c in ids if c not in PARTITION_KEY]
@@ -209,7 +209,7 @@ def unread_at(
         rows = recs.select(*PARTITION_KEY, record_key.alias("_k"), F.lit(1).alias("_rec"), *id_nulls).unionByName(
             queries.select(*PARTITION_KEY, query_key.alias("_k"), F.lit(0).alias("_rec"), *id_cols)
         )
-        counted = running(rows, PARTITION_KEY, "_k", "_rec", out, block_size=block)
+        counted = running(rows, PARTITION_KEY, "_k", "_rec", out, block_size=block, null_keys=False)
         return counted.where(F.col("_rec") == 0).select(*ids, out)
 
     # Records before next_offset: a snapshot sorts before a record at its own offset.
@@ -237,3 +237,85 @@ def unread_at(
         )
         .drop("_before", "_settled", "_late")
     )
+
+
+# Snapshots are taken every 2 seconds at most, so a block of about 19 hours holds up to 34,000 per partition.
+SNAPSHOT_BLOCK_MICROS = 1 << 36
+
+
+def latest_per_key(log: DataFrame) -> DataFrame:
+    """The newest record of each key in each partition; keys deleted by it and records without a key are left out.
+
+    A null value is a deletion marker. Compacting the result again changes nothing.
+    """
+    newest = (
+        log.where(F.col("key").isNotNull())
+        .groupBy(*PARTITION_KEY, "key")
+        .agg(F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("_newest"))
+    )
+    return newest.select(*PARTITION_KEY, "key", "_newest.*").where(F.col("value").isNotNull())
+
+
+def before_starts(log: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records below their partition's ``start_offset``; ``starts`` has one row per log partition."""
+    first = F.broadcast(starts.select(*PARTITION_KEY, "start_offset"))
+    return log.join(first, PARTITION_KEY).where(F.col("offset") < F.col("start_offset")).drop("start_offset")
+
+
+def reread_ranges(history: DataFrame) -> DataFrame:
+    """Offset ranges that a group read more than once, with how many ``extra`` times.
+
+    ``history`` holds saved positions by ``batch_time``. Between two of them
+    the group read from the earlier ``next_offset`` up to the later one, or
+    nothing if that is not larger. Ranges ``[from_offset, until_offset)`` of
+    one group and partition do not overlap.
+    """
+    ids = ["group_id", *PARTITION_KEY]
+    saved = history.select(*ids, "next_offset", F.unix_micros("batch_time").alias("_t")).distinct()
+    steps = value_before(saved, ids, "_t", "next_offset", "_from", SNAPSHOT_BLOCK_MICROS, null_keys=False)
+    read = steps.where(F.col("next_offset") > F.col("_from"))
+    edge = F.explode(
+        F.array(
+            F.struct(F.col("_from").alias("at"), F.lit(1).alias("change")),
+            F.struct(F.col("next_offset").alias("at"), F.lit(-1).alias("change")),
+        )
+    ).alias("_edge")
+    edges = read.select(*ids, edge).groupBy(*ids, F.col("_edge.at").alias("until_offset"))
+    edges = edges.agg(F.sum("_edge.change").alias("_change"))
+    # How often the offsets between the previous edge and this one were read.
+    depth = running(edges, ids, "until_offset", "_change", "_depth", inclusive=False, null_keys=False)
+    depth = depth.withColumn("_at", F.col("until_offset"))
+    ranges = value_before(depth, ids, "until_offset", "_at", "from_offset", null_keys=False)
+    return ranges.where(F.col("_depth") > 1).select(
+        *ids, "from_offset", "until_offset", (F.col("_depth") - 1).alias("extra")
+    )
+
+
+def within_ranges(log: DataFrame, ranges: DataFrame, block_size: int = 4096) -> DataFrame:
+    """Each record with every range of its partition that holds its offset.
+
+    Both sides meet by short blocks of offsets, so a record is compared only
+    with the ranges that touch its block.
+    """
+    blocks = F.sequence(F.expr(f"from_offset div {block_size}"), F.expr(f"(until_offset - 1) div {block_size}"))
+    spread = ranges.withColumn("_blk", F.explode(blocks))
+    placed = log.withColumn("_blk", F.expr(f"offset div {block_size}"))
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
+    return placed.join(spread, [*PARTITION_KEY, "_blk"]).where(inside).drop("_blk", "from_offset", "until_offset")
+
+
+def full_snapshots(history: DataFrame) -> DataFrame:
+    """Every snapshot with all partitions that the group saved so far, idle ones at their last position.
+
+    A snapshot is all rows of one group, topic and ``batch_time``. Returns one
+    row for each snapshot and partition.
+    """
+    ids = ["group_id", *PARTITION_KEY]
+    times = history.select("group_id", "topic", "batch_time").distinct()
+    first = history.groupBy(*ids).agg(F.min("batch_time").alias("_first"))
+    grid = first.join(times, ["group_id", "topic"]).where(F.col("batch_time") >= F.col("_first")).drop("_first")
+    saved = history.groupBy(*ids, "batch_time").agg(F.max("next_offset").alias("_saved"))
+    placed = grid.join(saved, [*ids, "batch_time"], "left").withColumn("_t", F.unix_micros("batch_time"))
+    placed = placed.withColumn("_own", F.when(F.col("_saved").isNotNull(), F.struct("_t", "_saved")))
+    carried = running(placed, ids, "_t", "_own", "_at", "max", block_size=SNAPSHOT_BLOCK_MICROS, null_keys=False)
+    return carried.select(*ids, "batch_time", F.col("_at._saved").alias("next_offset"))

@@ -8,6 +8,8 @@ to one task. These operators cut each group into fixed blocks of the order
 key (``offset div block_size``), scan every block as its own window, and
 carry what earlier blocks contribute through a small per-block summary
 table (one row per block), so no task holds more than one block.
+
+``null_keys=False`` says that no key is null, which saves a shuffle.
 """
 
 from __future__ import annotations
@@ -23,9 +25,17 @@ DEFAULT_BLOCK = 1 << 20
 _BLK = "_blk"
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where null equals null, keeping one copy of each key column."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_keys: bool = True
+) -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping one copy of each key column.
+
+    With ``null_keys=False`` the keys are known to hold no null. Then plain
+    equality is enough, and rows already dealt by the keys are not shuffled again.
+    """
     keys = list(keys)
+    if not null_keys:
+        return left.join(right, keys, how)
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
@@ -44,6 +54,7 @@ def number_within(
     order: str,
     out: str = "n",
     block_size: int = DEFAULT_BLOCK,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Keep one row per (keys, order) and number them from 0 in order.
 
@@ -68,7 +79,7 @@ def number_within(
         .drop("_size")
     )
     return (
-        join_on(scanned, blocks, [*keys, _BLK])
+        join_on(scanned, blocks, [*keys, _BLK], null_keys=null_keys)
         .withColumn(out, (F.col("_before") + F.col("_rank") - 1).cast("long"))
         .drop(_BLK, "_rank", "_before")
     )
@@ -81,6 +92,7 @@ def max_before(
     value: str,
     out: str,
     block_size: int = DEFAULT_BLOCK,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add the largest ``value`` among rows of the group with a smaller order value.
 
@@ -104,7 +116,7 @@ def max_before(
         .drop("_bmax")
     )
     return (
-        join_on(scanned, blocks, [*keys, _BLK])
+        join_on(scanned, blocks, [*keys, _BLK], null_keys=null_keys)
         .withColumn(out, F.greatest("_local", "_carry"))
         .drop(_BLK, "_local", "_carry")
     )
@@ -116,6 +128,7 @@ def previous_within(
     order: str,
     out: str,
     block_size: int = DEFAULT_BLOCK,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add the previous distinct ``order`` value of the group (null for the first).
 
@@ -136,12 +149,45 @@ def previous_within(
         .drop("_bmax")
     )
     return (
-        join_on(scanned, blocks, [*keys, _BLK])
+        join_on(scanned, blocks, [*keys, _BLK], null_keys=null_keys)
         .withColumn(out, F.coalesce("_lagv", "_carry"))
         .drop(_BLK, "_lagv", "_carry")
     )
 
 
+def value_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    block_size: int = DEFAULT_BLOCK,
+    null_keys: bool = True,
+) -> DataFrame:
+    """Add ``value`` of the group's previous row in ``order`` (null for the first).
+
+    Order values are distinct within a group.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, _BLK).orderBy(order)
+    scanned = (
+        _with_block(df, order, block_size)
+        .withColumn("_first", F.row_number().over(w) == 1)
+        .withColumn("_local", F.lag(value).over(w))
+    )
+    blocks = (
+        scanned.groupBy(*keys, _BLK)
+        .agg(F.max_by(value, order).alias("_last"))
+        .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_BLK)))
+        .drop("_last")
+    )
+    return (
+        join_on(scanned, blocks, [*keys, _BLK], null_keys=null_keys)
+        .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_local")))
+        .drop(_BLK, "_first", "_local", "_carry")
+    )
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -151,6 +197,7 @@ def running(
     how: str = "sum",
     inclusive: bool = True,
     block_size: int = DEFAULT_BLOCK,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add the running ``sum`` or ``max`` of ``value`` per group in ``order``.
 
@@ -173,4 +220,4 @@ def running(
         total = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:
         total = F.greatest("_local", "_carry")
-    return join_on(scanned, blocks, [*keys, _BLK]).withColumn(out, total).drop(_BLK, "_local", "_carry")
+    return join_on(scanned, blocks, [*keys, _BLK], null_keys=null_keys).withColumn(out, total).drop(_BLK, "_local", "_carry")

@@ -8,6 +8,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,9 +18,9 @@ from tallyflow.functions.text import hour_start, utf8
 from tallyflow.operators import log as L
 from tallyflow.operators import offsets as O
 from tallyflow.operators import sketches, windows
-from tallyflow.operators.sequence import max_before, previous_within
+from tallyflow.operators.sequence import max_before, previous_within, value_before
 from tallyflow.operators.words import count_by, explode_words, running_total, top_per_group
-from tallyflow.session import work_path
+from tallyflow.session import materialize, work_path
 from tallyflow.sources.tables import read_table
 
 LETTERS = "letters"
@@ -86,6 +87,13 @@ def dedupe_message_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def compact_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log reduced to the newest record of each key without deleted keys, written as a new table."""
+    path = work_path(spark, "compact_message_log")
+    L.latest_per_key(_log(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per partition of each topic, with its share and rank, to expose hot partitions."""
     counts = count_by(L.records(_log(spark, tables_dir).select(*L.RECORD_KEY)), L.PARTITION_KEY, out="records")
@@ -147,14 +155,14 @@ def approx_value_frequency(spark: SparkSession, tables_dir: str, topic: str = "w
 def late_messages(spark: SparkSession, tables_dir: str, allowed_seconds: int = 60) -> DataFrame:
     """Records produced more than a minute before a record preceding them in their partition."""
     recs = _log(spark, tables_dir).select(*L.RECORD_KEY, "timestamp")
-    scanned = max_before(recs, L.PARTITION_KEY, "offset", "timestamp", "_m")
+    scanned = max_before(recs, L.PARTITION_KEY, "offset", "timestamp", "_m", null_keys=False)
     late_by = (F.unix_micros("_m") - F.unix_micros("timestamp")) / 1e6
     return scanned.where(late_by > allowed_seconds).select(*L.RECORD_KEY, "timestamp", late_by.alias("lateness_s"))
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of skipped offsets between neighbouring stored offsets of each partition."""
-    scanned = previous_within(_log(spark, tables_dir).select(*L.RECORD_KEY), L.PARTITION_KEY, "offset", "_prev")
+    scanned = previous_within(_log(spark, tables_dir).select(*L.RECORD_KEY), L.PARTITION_KEY, "offset", "_prev", null_keys=False)
     return scanned.where(F.col("offset") > F.col("_prev") + 1).select(
         "topic",
         "partition",
@@ -220,6 +228,70 @@ def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lagging.select(*O.LEDGER_KEY, "batch_time", "next_offset", "behind")
 
 
+def lag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group and partition, whether its lag grew from its first saved snapshot to its last."""
+    recs = _log(spark, tables_dir).select(*L.RECORD_KEY, "timestamp")
+    snaps = L.full_snapshots(read_table(spark, tables_dir, "offset_history"))
+    snaps = snaps.join(recs.select(*L.PARTITION_KEY).distinct(), L.PARTITION_KEY, "left_semi")
+    snaps = materialize(spark, snaps, "snapshots")
+    lagging = L.unread_at(recs, snaps, [*O.LEDGER_KEY, "batch_time"]).withColumn("_t", F.unix_micros("batch_time"))
+    steps = value_before(lagging, O.LEDGER_KEY, "_t", "behind", "_was", L.SNAPSHOT_BLOCK_MICROS, null_keys=False)
+    trend = steps.groupBy(*O.LEDGER_KEY).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min_by("behind", "_t").alias("first_lag"),
+        F.max_by("behind", "_t").alias("last_lag"),
+        F.count_if(F.col("behind") > F.col("_was")).alias("rises"),
+        F.count_if(F.col("behind") < F.col("_was")).alias("falls"),
+    )
+    return trend.withColumn("growing", F.col("last_lag") > F.col("first_lag"))
+
+
+def recount_processed_messages(spark: SparkSession, tables_dir: str, group: str = "tally-main") -> DataFrame:
+    """Value counts of the records that a group has read by its saved offsets, written as a table.
+
+    They replace counts that were lost while the offsets were saved; the
+    records from the saved offsets on are counted when the group resumes.
+    """
+    log = _log(spark, tables_dir).select(*L.RECORD_KEY, "value")
+    starts = L.group_starts(log.select(*L.RECORD_KEY), _ledger(spark, tables_dir), group)
+    path = work_path(spark, "recounted_values")
+    count_by(_values(L.records(L.before_starts(log, starts))), ["topic", "value"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def replay_overcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each value's counter is too high because a group went back and read records again."""
+    reread = L.reread_ranges(read_table(spark, tables_dir, "offset_history"))
+    recs = L.records(_log(spark, tables_dir).select(*L.RECORD_KEY, "value"))
+    twice = _values(L.within_ranges(recs, reread))
+    return twice.groupBy("group_id", "topic", "value").agg(F.sum("extra").cast("long").alias("overcount"))
+
+
+def batch_latency(
+    spark: SparkSession, tables_dir: str, cap: int = L.DEFAULT_BATCH_CAP, batch_seconds: float = 2.0
+) -> DataFrame:
+    """How long each capped batch takes to count and store, and whether the job keeps up with its interval.
+
+    Batches run one after another, each timed by itself. A batch that takes
+    longer than ``batch_seconds`` delays the next.
+    """
+    job = work_path(spark, "batch_latency")
+    batches = L.capped_batches(_log(spark, tables_dir).select(*L.RECORD_KEY, "value"), cap)
+    batches.write.partitionBy("batch_id").parquet(f"{job}/batches")
+    stored = spark.read.parquet(f"{job}/batches")
+    measured, delay = [], 0.0
+    # One row per batch: their number follows the longest partition divided by the cap.
+    for row in count_by(stored, ["batch_id"], out="records").orderBy("batch_id").collect():
+        begun = time.monotonic()
+        counts = count_by(_values(stored.where(F.col("batch_id") == row.batch_id)), ["topic", "value"])
+        counts.write.parquet(f"{job}/counts/batch_id={row.batch_id}")
+        took = time.monotonic() - begun
+        delay = took + max(delay - batch_seconds, 0.0)
+        measured.append((int(row.batch_id), row.records, took, delay, delay <= batch_seconds))
+    schema = "batch_id long, records long, processing_s double, total_delay_s double, keeps_up boolean"
+    return spark.createDataFrame(measured, schema)
+
+
 def ledger_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every questionable ledger row, with the first problem that applies; written as a table."""
     log = _log(spark, tables_dir).select(*L.RECORD_KEY)
@@ -321,4 +393,7 @@ def topic_batch_sizes_with_offset_history(
     )
     batches = L.capped_batches(L.from_starts(log, starts))
     ends = batches.groupBy("batch_id", *L.PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
-    return ends.select(F.lit(group).alias("group_id"), *L.PARTITION_KEY, "next_offset", "batch_id")
+    path = work_path(spark, "offset_history")
+    snapshots = ends.select(F.lit(group).alias("group_id"), *L.PARTITION_KEY, "next_offset", "batch_id")
+    snapshots.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

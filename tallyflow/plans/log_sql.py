@@ -245,3 +245,51 @@ b AS (
 SELECT 'tally-audit' AS group_id, 'letters' AS topic, "partition", max("offset") + 1 AS next_offset, batch_id
 FROM b GROUP BY ALL
 """
+
+COMPACT_MESSAGE_LOG_SQL = f"""
+SELECT topic, "partition", key, value, "offset", "timestamp" FROM (
+  SELECT * FROM ({RECORDS}) WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1)
+WHERE value IS NOT NULL
+"""
+
+RECOUNT_PROCESSED_MESSAGES_SQL = f"""
+SELECT r.topic, decode(r.value) AS value, count(*)::BIGINT AS count
+FROM ({RECORDS}) r JOIN ({_group_starts('tally-main')}) s USING (topic, "partition")
+WHERE r."offset" < s.start_offset AND r.value IS NOT NULL GROUP BY ALL
+"""
+
+REPLAY_OVERCOUNT_SQL = f"""
+WITH steps AS (
+  SELECT group_id, topic, "partition", next_offset AS until_offset,
+    lag(next_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY batch_time) AS from_offset
+  FROM (SELECT DISTINCT * FROM offset_history)),
+readings AS (
+  SELECT s.group_id, r.topic, r."partition", r."offset", any_value(decode(r.value)) AS value, count(*) AS times
+  FROM steps s JOIN ({RECORDS}) r
+    ON r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.from_offset AND r."offset" < s.until_offset
+  WHERE r.value IS NOT NULL GROUP BY ALL)
+SELECT group_id, topic, value, sum(times - 1)::BIGINT AS overcount FROM readings WHERE times > 1 GROUP BY ALL
+"""
+
+LAG_TREND_SQL = f"""
+WITH times AS (SELECT DISTINCT group_id, topic, batch_time FROM offset_history),
+firsts AS (SELECT group_id, topic, "partition", min(batch_time) AS first_time FROM offset_history GROUP BY ALL),
+grid AS (
+  SELECT f.group_id, f.topic, f."partition", t.batch_time FROM firsts f JOIN times t USING (group_id, topic)
+  WHERE t.batch_time >= f.first_time AND (f.topic, f."partition") IN (SELECT (topic, "partition") FROM message_log)),
+placed AS (
+  SELECT g.*, h.next_offset FROM grid g ASOF JOIN offset_history h
+    ON h.group_id = g.group_id AND h.topic = g.topic AND h."partition" = g."partition" AND g.batch_time >= h.batch_time),
+lags AS (
+  SELECT p.group_id, p.topic, p."partition", p.batch_time, count(r."offset") AS lag
+  FROM placed p LEFT JOIN ({RECORDS}) r
+    ON r.topic = p.topic AND r."partition" = p."partition" AND r."offset" >= p.next_offset AND r."timestamp" <= p.batch_time
+  GROUP BY ALL),
+steps AS (
+  SELECT *, lag(lag) OVER (PARTITION BY group_id, topic, "partition" ORDER BY batch_time) AS was FROM lags)
+SELECT group_id, topic, "partition", count(*)::BIGINT AS snapshots, min_by(lag, batch_time)::BIGINT AS first_lag,
+  max_by(lag, batch_time)::BIGINT AS last_lag, count(*) FILTER (lag > was)::BIGINT AS rises,
+  count(*) FILTER (lag < was)::BIGINT AS falls, max_by(lag, batch_time) > min_by(lag, batch_time) AS growing
+FROM steps GROUP BY ALL
+"""

@@ -51,6 +51,10 @@ CASES = [
     (log, log_sql, "offsets_as_of"),
     (log, log_sql, "append_offset_history"),
     (log, log_sql, "topic_batch_sizes_with_offset_history"),
+    (log, log_sql, "compact_message_log"),
+    (log, log_sql, "recount_processed_messages"),
+    (log, log_sql, "replay_overcount"),
+    (log, log_sql, "lag_trend"),
     (kv, kv_sql, "expire_keys"),
     (kv, kv_sql, "kv_hot_keys"),
     (users, users_sql, "read_user_table"),
