@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.llm.workers import give_back_memory
+
 PIECES_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 #: At most this many labelled texts per language teach the model.
@@ -188,6 +190,9 @@ def predictor(model: LanguageModel):
                     share = np.exp(mean - mean.max())
                     rows.append((model.languages[int(share.argmax())], float(1.0 / share.sum())))
             yield pd.DataFrame(rows, columns=["lang", "score"])
+            give_back_memory()
+        del number, scores
+        give_back_memory()
 
     return predict
 

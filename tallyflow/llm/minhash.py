@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.components import connected_components
 from tallyflow.llm.words import WordHashes, hashed_slices, mixed, shingle_hashes
+from tallyflow.llm.workers import batch_udf
 from tallyflow.session import materialize
 
 SHINGLE_WORDS = 5
@@ -91,7 +92,7 @@ def sketcher(size: int):
                 rows.append((stop - begin, digest, bands[i][some], low_bits[i][some]))
         return pd.DataFrame(rows, columns=["n_shingles", "set_digest", "bands", "low_bits"])
 
-    return F.pandas_udf(sketch, SKETCH)
+    return batch_udf(sketch, SKETCH)
 
 
 def shingles(size: int):
@@ -102,7 +103,7 @@ def shingles(size: int):
             found += np.split(values.view(np.int64), stops[:-1])
         return pd.Series(found, dtype=object)
 
-    return F.pandas_udf(sets, "array<bigint>")
+    return batch_udf(sets, "array<bigint>")
 
 
 def estimated(one: str, two: str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tallyflow.llm.workers import give_back_memory
 from tallyflow.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -71,6 +72,9 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, size: int = SEQUENCE
         for texts in batches:
             encoded = (tokens.ids(text) + end for text in texts)
             yield pd.Series([[ids[i : i + 4 * size] for i in range(0, len(ids), 4 * size)] for ids in encoded])
+            give_back_memory()
+        del tokens
+        give_back_memory()
 
     return documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids")).select(
         "doc_id",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.llm.words import WordHashes, hashed_slices
+from tallyflow.llm.workers import batch_udf
 
 MIN_WORDS = 50
 MAX_REPEAT_WORD_PERCENT = 50
@@ -152,7 +153,7 @@ def judged(documents: DataFrame) -> DataFrame:
     names are replaced, all others stay.
     """
     measures = [field.split()[0] for field in MEASURES.split(", ")]
-    measured = documents.withColumn("measures", F.pandas_udf(text_measures, MEASURES)("text"))
+    measured = documents.withColumn("measures", batch_udf(text_measures, MEASURES)("text"))
     words = F.col("n_words")
     return (
         measured.withColumns({name: F.col("measures")[name] for name in measures})

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.llm.repetition import covered
 from tallyflow.llm.words import WordHashes, hashed_slices, shingle_hashes
+from tallyflow.llm.workers import batch_udf
 from tallyflow.session import materialize
 
 WINDOW = 20
@@ -104,7 +105,7 @@ def packer(crowded: np.ndarray):
                 begin = cut
         return pd.DataFrame(rows, columns=["bucket", "start", "words"])
 
-    return F.pandas_udf(pack, "bucket array<bigint>, start array<int>, words array<string>")
+    return batch_udf(pack, "bucket array<bigint>, start array<int>, words array<string>")
 
 
 def without_repeats(texts: pd.Series, copy: pd.Series, unique: pd.Series, firsts: pd.Series) -> pd.DataFrame:
@@ -167,7 +168,7 @@ def known_minimisers(texts: DataFrame, bucket_rows: int) -> DataFrame:
     met = texts.select(
         "doc_id",
         F.xxhash64("text").alias("digest"),
-        F.pandas_udf(minimisers, "once array<bigint>, again array<bigint>")("text").alias("m"),
+        batch_udf(minimisers, "once array<bigint>, again array<bigint>")("text").alias("m"),
     )
     # One that stands again in its own text counts as if two texts had it.
     pairs = F.expr(
@@ -221,7 +222,7 @@ def without_repeated_windows(documents: DataFrame, bucket_rows: int = BUCKET_ROW
         .select("doc_id", "k.bucket", "k.start", "k.words")
     )
     firsts = first_windows(packed).groupBy("doc_id").agg(F.collect_list("start").alias("firsts"))
-    clean = F.pandas_udf(without_repeats, "text string, n_words bigint, n_removed bigint")
+    clean = batch_udf(without_repeats, "text string, n_words bigint, n_removed bigint")
     nameless = F.col("doc_id").isNull()
     return (
         marked.join(firsts, "doc_id", "left")
