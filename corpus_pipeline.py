@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm import language, minhash, packing, repetition, substrings
+from tallyflow.llm.workers import limit_batches
 from tallyflow.session import work_path
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -20,11 +21,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with enough words that do not mostly repeat themselves."""
+    limit_batches(spark)
     return repetition.judged(docs.select(DOCUMENT)).where("kept").select(DOCUMENT)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in one of the labelled languages."""
+    limit_batches(spark)
     predicted = language.with_language(docs.select(DOCUMENT), language.read_pieces())
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return predicted.where(known).select(DOCUMENT)
@@ -32,6 +35,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
+    limit_batches(spark)
     groups = minhash.near_duplicates(spark, docs)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     return docs.select(DOCUMENT).join(dropped, "doc_id", "left_anti")
@@ -39,6 +43,7 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that stand earlier in the corpus; a document left empty goes."""
+    limit_batches(spark)
     cleaned = substrings.without_repeated_windows(docs).where("n_removed = 0 or n_removed < n_words")
     about = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
     return (
@@ -48,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document's tokens lies in the training sequences."""
+    limit_batches(spark)
     return packing.packed_documents(spark, docs, packing.read_tokenizer())
 
 
