@@ -37,3 +37,19 @@ def test_start_offsets_are_broadcast(spark, data_root):
 def test_top_k_limits_before_the_shuffle(spark, data_root):
     plan = _plan(log.top_keys_per_topic(spark, f"{data_root}/sf0.001"))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_batch_latency_adds_up(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    rows = log.batch_latency(spark, tables, cap=200).orderBy("batch_id").collect()
+    assert sum(row.records for row in rows) == log.batch_record_count(spark, tables).first().records
+    delay = 0.0
+    for row in rows:
+        assert row.processing_s > 0
+        delay = row.processing_s + max(delay - 2, 0)
+        assert abs(row.total_delay_s - delay) < 1e-9 and row.keeps_up == (delay <= 2)
+
+
+def test_block_joins_do_not_shuffle_the_log_again(spark, data_root):
+    plan = _plan(log.rate_limited_batches(spark, f"{data_root}/sf0.001"))
+    assert "coalesce(topic" not in plan
