@@ -23,7 +23,8 @@ def test_word_count_shuffles_once_without_python(spark, data_root):
 
 def test_topic_filter_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(log.running_value_totals(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,letters)]" in plan
+    pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)
+    assert pushed and all("IsNotNull(topic)" in filters and "EqualTo(topic,letters)" in filters for filters in pushed)
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
     assert "key:binary" not in plan and "timestamp:timestamp" not in plan
 
