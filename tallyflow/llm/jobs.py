@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import language, minhash, packing, repetition, sharding, substrings, tokens, warc
+from tallyflow.llm import (
+    copies,
+    language,
+    minhash,
+    packing,
+    repetition,
+    resampling,
+    sharding,
+    substrings,
+    tokens,
+    vectors,
+    warc,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +66,18 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = substrings.without_repeated_windows(table(spark, tables_dir, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words resemble the benchmark's texts the most likely."""
+    return resampling.resampled(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes with codebooks learned from all of them."""
+    return vectors.compressed(table(spark, tables_dir, "embeddings"))
+
+
+def group_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that differ in white space only, and keep the longest of each group."""
+    return copies.exact_copies(table(spark, tables_dir, "documents"))
