@@ -25,7 +25,7 @@ from tallyflow.session import work_path
 DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = "P*M\x18\0\0\0\0"
 DICTIONARY_BYTES = 32_768
-#: The dictionary is fitted on the first characters of at most this many pages.
+#: The dictionary is fitted on the first characters of about this many pages.
 SAMPLE_PAGES, SAMPLE_CHARS = 500, 8_192
 #: Equal payloads from this many bytes on are stored once.
 MIN_REVISIT_BYTES = 0
@@ -41,22 +41,24 @@ def sha1_base32(data: bytes) -> str:
 
 def trained_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary for the pages' html; empty if there is too little to learn from."""
-    sample = pages.select(F.xxhash64("page_id").alias("at"), F.substring("html", 1, SAMPLE_CHARS).alias("start"))
-    texts = [row["start"].encode() for row in sample.orderBy("at").limit(SAMPLE_PAGES).collect() if row["start"]]
+    every = pages.count() // SAMPLE_PAGES + 1
+    chosen = pages.where((F.xxhash64("url", "page_id") % every == 0) & (F.col("html") != ""))
+    sample = chosen.select(F.substring("html", 1, SAMPLE_CHARS)).limit(2 * SAMPLE_PAGES)
+    texts = [row[0].encode() for row in sample.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
 
-def record_bytes(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: str | None, url: str | None, html: str | None, refers_to: str | None, date: str) -> bytes:
     """One WARC/1.1 record: a response, or a revisit that points to the response with its payload."""
     payload = (html or "").encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id or ''}>",
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -75,6 +77,8 @@ def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     """``page_id, url, html, refers_to``: of equal payloads the largest ``page_id`` is the response.
 
     Only digests and ids are compared; they are joined back to the pages by id.
+    Pages without a ``page_id`` are responses, each with its own payload. Rows that
+    repeat a page are archived as often.
     """
     html = F.coalesce("html", F.lit(""))
     payloads = pages.where(F.octet_length(html) >= min_bytes).select("page_id", F.sha2(html, 256).alias("sha"))
@@ -94,10 +98,11 @@ def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", date: s
             yield pd.DataFrame({"frame": [lead]})
         for batch in batches:
             rows = batch.itertuples(index=False, name=None)
-            refers = ((i, url, html, None if pd.isna(to) else int(to)) for i, url, html, to in rows)
-            yield pd.DataFrame({"frame": [compressor.compress(record_bytes(*row, date)) for row in refers]})
+            yield pd.DataFrame({"frame": [compressor.compress(record_bytes(*row, date)) for row in rows]})
 
-    rows = pages.select("page_id", "url", "html", "refers_to").mapInPandas(frames, "frame binary")
+    # Pandas would read a column of numbers and nulls as floats, which hold no large ids.
+    ids = {name: F.col(name).cast("string") for name in ("page_id", "refers_to")}
+    rows = pages.select("page_id", "url", "html", "refers_to").withColumns(ids).mapInPandas(frames, "frame binary")
     rows.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
 
 
@@ -200,7 +205,7 @@ def archived_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     write_archives(with_revisits(pages), path, trained_dictionary(pages))
     page = r"<urn:page:(-?\d+)>"
     return read_archives(spark, path).select(
-        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",

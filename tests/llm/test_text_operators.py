@@ -179,3 +179,21 @@ def test_empty_tables_give_empty_results(spark, documents):
     assert packing.packed_documents(spark, none, packing.read_tokenizer()).isEmpty()
     assert tokens.encode_documents(none, tokens.read_ranks()).isEmpty()
     assert language.with_language(none.withColumn("lang", F.lit("xx")), language.read_pieces()).isEmpty()
+
+
+def test_archives_keep_large_and_missing_page_ids(spark):
+    big = 2**53
+    html = [(big + 1, "same"), (big + 3, "same"), (big + 5, "other"), (None, "same"), (None, None)]
+    pages = spark.createDataFrame([(i, "http://a/", h) for i, h in html], "page_id long, url string, html string")
+    rows = Counter((r["page_id"], r["record_type"], r["refers_to"]) for r in warc.archived_pages(spark, pages).collect())
+    assert rows == Counter({
+        (big + 1, "revisit", big + 3): 1, (big + 3, "response", None): 1, (big + 5, "response", None): 1,
+        (None, "response", None): 2,
+    })
+
+
+def test_columns_of_the_caller_stay(spark):
+    rows = spark.createDataFrame([(1, "a b", "xx", 5, 6)], "doc_id long, text string, lang string, measures int, predicted int")
+    judged = repetition.judged(rows).first()
+    told = language.with_language(rows, language.read_pieces()).first()
+    assert (judged["measures"], judged["predicted"], told["measures"], told["predicted"]) == (5, 6, 5, 6)
