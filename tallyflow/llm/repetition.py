@@ -153,11 +153,11 @@ def judged(documents: DataFrame) -> DataFrame:
     names are replaced, all others stay.
     """
     measures = [field.split()[0] for field in MEASURES.split(", ")]
-    measured = documents.withColumn("measures", batch_udf(text_measures, MEASURES)("text"))
+    measured = documents.withColumn("_measures", batch_udf(text_measures, MEASURES)("text"))
     words = F.col("n_words")
     return (
-        measured.withColumns({name: F.col("measures")[name] for name in measures})
-        .drop("measures")
+        measured.withColumns({name: F.col("_measures")[name] for name in measures})
+        .drop("_measures")
         .withColumn(
             "base_failed",
             (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_WORD_PERCENT * words),
