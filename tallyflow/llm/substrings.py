@@ -14,6 +14,7 @@ window, so a passage shared by very many documents costs no more than a rare one
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -197,15 +198,18 @@ def known_minimisers(texts: DataFrame, bucket_rows: int) -> DataFrame:
     )
 
 
-def without_repeated_windows(documents: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def without_repeated_windows(
+    documents: DataFrame, bucket_rows: int = BUCKET_ROWS, carried: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, text, n_words, n_removed``: texts without passages that stand earlier.
 
     A word goes if it lies in a window of 20 consecutive words that also starts
     earlier: in a document with a smaller ``doc_id``, or before it in the same
-    one. Windows are judged on the given texts. Other columns are ignored, null
-    texts stay null with no words, and rows with a null ``doc_id`` stay as they are.
+    one. Windows are judged on the given texts. The ``carried`` columns follow, all
+    others are ignored. Null texts stay null with no words, and rows with a null
+    ``doc_id`` stay as they are.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_none"), *carried).alias("_carried"))
     known = materialize(documents.sparkSession, known_minimisers(texts, bucket_rows), "minimisers")
     # At most one number for every ``bucket_rows`` super-k-mers of the corpus.
     crowded = [row[0] for row in known.select(F.explode("crowded")).collect()]
@@ -222,7 +226,8 @@ def without_repeated_windows(documents: DataFrame, bucket_rows: int = BUCKET_ROW
         .select("doc_id", "k.bucket", "k.start", "k.words")
     )
     firsts = first_windows(packed).groupBy("doc_id").agg(F.collect_list("start").alias("firsts"))
-    clean = batch_udf(without_repeats, "text string, n_words bigint, n_removed bigint")
+    # Not deterministic as far as Spark knows, so that a filter on the result does not clean each text again.
+    clean = batch_udf(without_repeats, "text string, n_words bigint, n_removed bigint").asNondeterministic()
     nameless = F.col("doc_id").isNull()
     return (
         marked.join(firsts, "doc_id", "left")
@@ -232,5 +237,6 @@ def without_repeated_windows(documents: DataFrame, bucket_rows: int = BUCKET_ROW
             F.when(nameless, F.col("text")).otherwise(F.col("clean.text")).alias("text"),
             "clean.n_words",
             F.when(nameless, 0).otherwise(F.col("clean.n_removed")).alias("n_removed"),
+            *(F.col("_carried")[name].alias(name) for name in carried),
         )
     )
