@@ -76,8 +76,10 @@ class Segmentations:
                         places.append((begin << 6 | end) << 20 | piece)
             sizes.append(len(places) - before)
         packed = np.array(places, np.int64)
-        self.word = np.repeat(np.arange(len(words)), sizes)
-        self.piece, self.begin, self.end = packed & 0xFFFFF, packed >> 26, packed >> 20 & 63
+        # Small types, for the driver holds these of all words that teach the model.
+        self.word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        self.piece = (packed & 0xFFFFF).astype(np.int32)
+        self.begin, self.end = (packed >> 26).astype(np.int8), (packed >> 20 & 63).astype(np.int8)
         self.length = np.array([len(word) + 1 for word in words])
 
     def _steps(self, position: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -151,11 +153,14 @@ def learned(labelled: DataFrame, pieces: dict[str, int], texts_per_language: int
     if languages:
         table = counted.pivot(index="word", columns="lang", values="count").fillna(0.0)
         words, counts = list(table.index), table.to_numpy(float)
+        del counted, table
         parts = range(0, len(words), WORDS_AT_ONCE)
         cuts = [(Segmentations(words[i : i + WORDS_AT_ONCE], pieces), counts[i : i + WORDS_AT_ONCE]) for i in parts]
         for _ in range(LEARNING_ROUNDS):
             expected = SMOOTHING + sum(cut.expected(probability, n) for cut, n in cuts)
             probability = expected / expected.sum(axis=0)
+        del words, counts, cuts
+        give_back_memory()
     return LanguageModel(languages, pieces, probability)
 
 
@@ -212,7 +217,7 @@ def with_language(documents: DataFrame, pieces: dict[str, int]) -> DataFrame:
     model = learned(documents.where(~held_out()), pieces)
     return (
         documents.withColumn("held_out", held_out())
-        .withColumn("predicted", predictor(model)("text"))
-        .withColumns({"lang_pred": F.col("predicted.lang"), "score": F.col("predicted.score")})
-        .drop("predicted")
+        .withColumn("_predicted", predictor(model)("text"))
+        .withColumns({"lang_pred": F.col("_predicted.lang"), "score": F.col("_predicted.score")})
+        .drop("_predicted")
     )
