@@ -44,11 +44,9 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that stand earlier in the corpus; a document left empty goes."""
     limit_batches(spark)
-    cleaned = substrings.without_repeated_windows(docs).where("n_removed = 0 or n_removed < n_words")
-    about = docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"])
-    return (
-        cleaned.join(about, "doc_id", "left").withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT)
-    )
+    cleaned = substrings.without_repeated_windows(docs, carried=["lang", "source"])
+    left = cleaned.where("n_removed = 0 or n_removed < n_words")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
