@@ -9,7 +9,7 @@ query run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.shipping import ship_by_value
+from tallyflow.functions.text import utf8
 from tallyflow.operators import log as L
 from tallyflow.operators import offsets as O
 from tallyflow.operators.words import explode_words
 from tallyflow.session import work_path
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import batches as B
-from tallyflow.streaming import log_jobs, spool_jobs, user_code
+from tallyflow.streaming import log_jobs, spool_jobs, text_sources, user_code
 from tallyflow.streaming.counters import hash_fields, string_keys
 from tallyflow.streaming.publish import to_archive
 
@@ -53,6 +54,21 @@ def socket_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spool_jobs.running_word_totals(spark, _lines(spark, tables_dir), work_path(spark, "running_count"))
 
 
+def all_source_word_totals(
+    spark: SparkSession, tables_dir: str, sources: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Every word's occurrences in spooled lines, in messages and in both, counted as one stream.
+
+    ``sources`` may name other streams, as ``spool`` or ``log``; one alone gives its own counts.
+    """
+    if sources is None:
+        messages = _log(spark, tables_dir, ["wordfeed"]).withColumn("value", utf8("value"))
+        sources = {"spool": _lines(spark, tables_dir), "log": messages}
+    job = work_path(spark, "source_words")
+    text_sources.count_sources(spark, sources, job)
+    return text_sources.source_totals(spark, job, {"spool": "spool_count", "log": "log_count"})
+
+
 def preview_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable preview of each arrival batch, printed as batches arrive: first ten words by bytes, with counts."""
     return spool_jobs.batch_previews(spark, _lines(spark, tables_dir), work_path(spark, "previews"))

@@ -116,3 +116,13 @@ __all__ = [
     "PREVIEW_WORDS_SQL",
     "BATCH_RECORD_COUNT_SQL",
 ]
+
+ALL_SOURCE_WORD_TOTALS_SQL = f"""
+WITH texts AS (
+  SELECT 0 AS from_log, value FROM line_feed
+  UNION ALL
+  SELECT 1, decode(value) FROM ({RECORDS}) WHERE topic = 'wordfeed' AND value IS NOT NULL),
+words AS (SELECT from_log, unnest({LINE_TOKENS}) AS word FROM texts)
+SELECT word, count(*) FILTER (from_log = 0) AS spool_count, count(*) FILTER (from_log = 1) AS log_count, count(*) AS total
+FROM words GROUP BY word
+"""

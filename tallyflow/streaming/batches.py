@@ -10,13 +10,20 @@ writes version ``m``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import signal
+import threading
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+LEFT_FOR_NEXT_START = "stop requested: this batch is left for the next start"
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={int(batch_id)}"
 
@@ -56,32 +63,67 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/v={int(version)}")
 
 
-def run_to_end(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-):
-    """Run ``handle`` on every micro-batch.
-
-    By default the query reads everything the source holds now, in batches
-    that respect the source's per-trigger limits, and then stops
-    (``availableNow``). With ``every`` (say ``"2 seconds"``) it keeps running
-    on a fixed processing-time trigger, and the caller stops it. Either way
-    the checkpoint records which input was read, so a later run on the same
-    checkpoint reads only what is new.
+def stored_table(spark: SparkSession, table: DataFrame, root: str, batches_root: str) -> DataFrame:
+    """``table`` written as the version that holds all batches stored so far, and read back."""
+    stored = read_batches(spark, batches_root, T.StructType([])).agg(F.max("batch")).first()[0]
+    version = -1 if stored is None else stored
+    write_version(table, root, version)
+    return spark.read.parquet(f"{root}/v={version}")
+
+
+def run_to_end(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Run ``handle`` on every micro-batch of what the source holds now, then stop.
+
+    Micro-batches respect the source's per-trigger limits. The checkpoint records
+    which input was read, so a later run on it reads only what is new.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if every is not None:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return query
 
 
-def echo(df: DataFrame, rows: int = 10) -> None:
-    """Print the first ``rows`` rows of a batch to the console."""
-    df.show(rows, truncate=False)
+class LiveJob:
+    """A job that looks for new input at fixed intervals until it is asked to stop.
+
+    :meth:`stop` waits for the batch at work to be handled and recorded. A batch
+    that begins after the request is not handled at all: the next start on the same
+    checkpoint gets it whole, so stopping neither loses nor repeats anything.
+    """
+
+    def __init__(
+        self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], every: str = "2 seconds"
+    ):
+        self._turn = threading.Lock()
+        self._stopping = False
+
+        def handle_unless_stopping(batch: DataFrame, batch_id: int) -> None:
+            with self._turn:
+                if self._stopping:
+                    raise RuntimeError(LEFT_FOR_NEXT_START)
+                handle(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(handle_unless_stopping).option("checkpointLocation", checkpoint)
+        self.query = writer.trigger(processingTime=every).start()
+
+    def stop(self) -> None:
+        """Stop after the current batch; an error that ended the job earlier is raised here."""
+        with self._turn:
+            self._stopping = True
+        while self.query.isActive and self.query.status["isTriggerActive"]:
+            time.sleep(0.05)
+        self.query.stop()
+        error = self.query.exception()
+        if error is not None and LEFT_FOR_NEXT_START not in str(error):
+            raise error
+
+    def stop_on_signal(self, number: int = signal.SIGTERM) -> None:
+        """Stop in the same way when the process is asked to end. Call it from the main thread."""
+        signal.signal(number, lambda *_: self.stop())
+
+
+def echo(df: DataFrame, order: Sequence[str]) -> None:
+    """Print rows in order, fetching one partition at a time."""
+    for row in df.orderBy(*order).toLocalIterator():
+        print(*row, sep="\t")
 
 
 def materialize_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

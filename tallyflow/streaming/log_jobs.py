@@ -7,7 +7,7 @@ with ``maxOffsetsPerTrigger``, or an archive read in offset order); the
 progress table carries, per partition, how many records were read and the
 next offset, so capped batches continue across micro-batches and records
 already read are skipped. Files may arrive out of order: a record below the
-next offset counts if no earlier micro-batch read it. Every write is keyed by the micro-batch id,
+next offset counts if it lies in none of the ranges of offsets read so far. Every write is keyed by the micro-batch id,
 so a replayed micro-batch replaces what it wrote before.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.shipping import ship_by_value
 from tallyflow.functions.text import utf8
 from tallyflow.operators import log as L
+from tallyflow.operators.ranges import RANGE_SCHEMA, offset_ranges_of, outside_ranges
 from tallyflow.operators.words import count_by, explode_words, top_per_group
 from tallyflow.streaming import batches as B
 from tallyflow.streaming.counters import apply_increments
@@ -35,13 +36,6 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("next_offset", T.LongType()),
 ])
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-
-
 def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str], starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The same records from a live Kafka cluster (needs the Kafka connector on the classpath)."""
@@ -56,24 +50,26 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str], start
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
-def unread(batch: DataFrame, progress: DataFrame, starts: DataFrame | None, earlier: DataFrame | None) -> DataFrame:
+def unread(batch: DataFrame, progress: DataFrame, starts: DataFrame | None, read: DataFrame) -> DataFrame:
     """The records of one micro-batch that no earlier one read, from each partition's start on.
 
     Records from a partition's next offset on are new. Only those below it are
-    looked up in ``earlier``, the records read so far (None before the first
-    micro-batch, when the next offset is the start itself).
+    looked up in ``read``, the ranges of offsets read so far.
     """
     reached = progress.select(*L.PARTITION_KEY, F.col("next_offset").alias("_next"))
     placed = batch.join(F.broadcast(reached), L.PARTITION_KEY, "left")
     ahead = placed.where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next"))).drop("_next")
-    if earlier is None:
-        return ahead
     behind = placed.where(F.col("offset") < F.col("_next")).drop("_next")
     if starts is not None:
         first = F.broadcast(starts.select(*L.PARTITION_KEY, "start_offset"))
         from_start = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
         behind = behind.join(first, L.PARTITION_KEY, "left").where(from_start).drop("start_offset")
-    return ahead.unionByName(behind.join(earlier.select(*L.RECORD_KEY), L.RECORD_KEY, "left_anti").select(ahead.columns))
+    return ahead.unionByName(outside_ranges(behind, read).select(ahead.columns))
+
+
+def read_ranges(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The ranges of offsets that the micro-batches before ``batch_id`` read."""
+    return B.read_batches(spark, root, RANGE_SCHEMA).where(F.col("batch") < batch_id).drop("batch")
 
 
 def number_batch(records: DataFrame, progress: DataFrame, cap: int) -> DataFrame:
@@ -106,15 +102,17 @@ def capped_stream(
     handle_records,
     cap: int = L.DEFAULT_BATCH_CAP,
     starts: DataFrame | None = None,
+    columns: Sequence[str] = ("value",),
 ) -> None:
     """Run ``handle_records(records, micro_batch_id)`` with capped batch ids on every non-empty micro-batch.
 
     ``starts`` (topic, partition, start_offset) seeds the progress table of a
     fresh run; partitions without a start are read from their oldest record.
+    Handlers get each record's place in the log and the given ``columns``.
     The progress table is written after the handler, so a micro-batch whose
     handler fails is read again from the same positions.
     """
-    progress_root = f"{job_root}/progress"
+    progress_root, read_root = f"{job_root}/progress", f"{job_root}/read"
     if starts is not None:
         starts = B.materialize_once(spark, starts, f"{job_root}/starts")
 
@@ -129,13 +127,13 @@ def capped_stream(
             B.write_version(progress, progress_root, batch_id)
             return
         stage = B.batch_path(f"{job_root}/records", batch_id)
-        earlier = None
-        if batch_id > 0:
-            earlier = B.read_batches(spark, f"{job_root}/records", RECORD_SCHEMA).where(F.col("batch") < batch_id)
-        fresh = unread(batch, progress, starts, earlier)
+        fresh = batch.select(*L.RECORD_KEY, *columns)
+        if batch_id > 0 or starts is not None:
+            fresh = unread(fresh, progress, starts, read_ranges(spark, read_root, batch_id))
         number_batch(fresh, progress, cap).write.mode("overwrite").parquet(stage)
         records = spark.read.parquet(stage)
         handle_records(records, batch_id)
+        B.write_batch(offset_ranges_of(records), read_root, batch_id)
         B.write_version(advance(progress, records), progress_root, batch_id)
 
     B.run_to_end(stream, f"{job_root}/checkpoint", handle)
@@ -147,15 +145,16 @@ def values(records: DataFrame) -> DataFrame:
 
 def batch_sizes(spark: SparkSession, stream: DataFrame, job_root: str, starts: DataFrame | None = None,
                 saved_offsets_root: str | None = None) -> DataFrame:
-    """Records per capped batch; with ``saved_offsets_root`` the offsets reached are saved after every micro-batch."""
+    """Records per capped batch; with ``saved_offsets_root`` the offsets that each capped batch reached are saved."""
     out = f"{job_root}/sizes"
 
     def handle(records: DataFrame, batch_id: int) -> None:
         B.write_batch(count_by(records, ["batch_id"], out="records"), out, batch_id)
         if saved_offsets_root:
-            B.write_batch(L.end_positions(records), saved_offsets_root, batch_id)
+            ends = records.groupBy("batch_id", *L.PARTITION_KEY).agg((F.max("offset") + 1).alias("next_offset"))
+            B.write_batch(ends, saved_offsets_root, batch_id)
 
-    capped_stream(spark, stream, job_root, handle, starts=starts)
+    capped_stream(spark, stream, job_root, handle, starts=starts, columns=())
     schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("records", T.LongType())])
     return B.read_batches(spark, out, schema).groupBy("batch_id").agg(F.sum("records").cast("long").alias("records"))
 
@@ -173,8 +172,7 @@ def word_counts(spark: SparkSession, stream: DataFrame, job_root: str, echo_rows
         B.write_batch(counts, out, batch_id)
         if echo_rows:
             written = spark.read.parquet(B.batch_path(out, batch_id))
-            B.echo(top_per_group(written, ["batch_id"], [F.col("word")], echo_rows, rank=None).orderBy("batch_id", "word"),
-                   echo_rows * 1000)
+            B.echo(top_per_group(written, ["batch_id"], [F.col("word")], echo_rows, rank=None), ["batch_id", "word"])
 
     capped_stream(spark, stream, job_root, handle)
     schema = T.StructType([
@@ -195,20 +193,24 @@ COMMIT_SCHEMA = T.StructType([
 
 
 def commit_counts_with_offsets(spark: SparkSession, stream: DataFrame, job_root: str, starts: DataFrame) -> DataFrame:
-    """Store each micro-batch's value counts and end offsets in one commit; return all commits.
-
-    Counts (per capped batch and value) and offsets (per partition) are one
-    table written in one job under the micro-batch's id: both appear together
-    or not at all. A micro-batch whose commit already exists is skipped, and
-    one delivered again overwrites identical rows, so totals and offsets do
-    not change. A failing write fails the micro-batch.
+    """Store each capped batch's value counts and end offsets in one commit; return all commits.
+
+    Counts and offsets are one table written in one job: both appear together or
+    not at all. Batches are committed one after another, so a stop between two
+    leaves a commit for each finished one. A batch that is committed already is
+    skipped when it is delivered again, so totals and offsets do not change. A
+    failing write fails the micro-batch. A capped batch whose records arrive in
+    two micro-batches has a commit for each.
     """
     commits = f"{job_root}/commits"
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        target = B.batch_path(commits, batch_id)
-        if B.is_complete(spark, target):
-            return
+        for number in sorted(row[0] for row in records.select("batch_id").distinct().collect()):
+            target = f"{B.batch_path(commits, batch_id)}/capped={number}"
+            if not B.is_complete(spark, target):
+                commit(records.where(F.col("batch_id") == number), target)
+
+    def commit(records: DataFrame, target: str) -> None:
         counts = count_by(values(records), ["batch_id", "value"]).select(
             F.lit("count").alias("kind"), "batch_id", "value", "count",
             F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
@@ -219,7 +221,7 @@ def commit_counts_with_offsets(spark: SparkSession, stream: DataFrame, job_root:
             F.lit(None).cast("string").alias("value"), F.lit(None).cast("long").alias("count"),
             "topic", "partition", "next_offset",
         )
-        B.write_batch(counts.unionByName(ends), commits, batch_id)
+        counts.unionByName(ends).coalesce(1).write.mode("overwrite").parquet(target)
 
     capped_stream(spark, stream, job_root, handle, starts=starts)
     return B.read_batches(spark, commits, COMMIT_SCHEMA)
@@ -230,7 +232,8 @@ def add_values_to_counters(spark: SparkSession, stream: DataFrame, current: Data
     """Counters (``key, value``) after adding every micro-batch's value counts.
 
     Each micro-batch's counts are stored under its id before its progress
-    is; returns ``(totals, rejected)`` as :func:`apply_increments` does.
+    is; the counters are written anew at the end of each run. Returns ``(totals,
+    rejected)`` as :func:`apply_increments` does.
     """
     out = f"{job_root}/counts"
 
@@ -240,7 +243,8 @@ def add_values_to_counters(spark: SparkSession, stream: DataFrame, current: Data
     capped_stream(spark, stream, job_root, handle)
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
     incs = B.read_batches(spark, out, schema).select(F.col("value").alias(key), F.col("count").alias("inc"))
-    return apply_increments(current, incs, key)
+    totals, rejected = apply_increments(current, incs, key)
+    return B.stored_table(spark, totals, f"{job_root}/counters", out), rejected
 
 
 def decoded_topics(spark: SparkSession, stream: DataFrame, topics: Sequence[str], table_path: str, checkpoint: str) -> DataFrame:

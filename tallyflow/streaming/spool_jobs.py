@@ -9,9 +9,13 @@ depend on where the micro-batches were cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyflow.functions.shipping import ship_by_value
 from tallyflow.operators.words import count_by, explode_words, top_per_group, with_batch_start
@@ -26,8 +30,6 @@ RUNNING_SCHEMA = T.StructType([
     T.StructField("total", T.LongType()),
 ])
 
-TOTALS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("total", T.LongType())])
-
 COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
@@ -49,67 +51,50 @@ def ingest_lines(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def running_word_totals(spark: SparkSession, stream: DataFrame, job_root: str, echo_rows: int = 10) -> DataFrame:
-    """Per arrival slot and word seen in it, the word's total since the start.
+def _slot_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield frame.groupby(["word", "slot"], as_index=False).agg(n=("slot", "size"))
 
-    State is a versioned table of totals per word; each micro-batch adds its
-    slots in order and writes its rows under its own batch id, so a replayed
-    batch replaces its earlier rows. Returns the rows of all batches so far.
-    """
-    state_root, out_root = f"{job_root}/state", f"{job_root}/out"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = count_by(explode_words(with_batch_start(batch), keep=["batch_start"]), ["batch_start", "word"])
-        before = B.read_version(spark, state_root, batch_id - 1, TOTALS_SCHEMA).withColumnRenamed("total", "_before")
-        w = Window.partitionBy("word").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
-        rows = (
-            counts.join(before, "word", "left")
-            .withColumn("total", (F.coalesce("_before", F.lit(0)) + F.sum("count").over(w)).cast("long"))
-            .select("batch_start", "word", "total")
-        )
-        B.write_batch(rows, out_root, batch_id)
-        written = spark.read.parquet(B.batch_path(out_root, batch_id))
-        if echo_rows:
-            B.echo(written, echo_rows)
-        latest = written.groupBy("word").agg(F.max("total").alias("total"))
-        after = before.withColumnRenamed("_before", "total").join(latest, "word", "left_anti").unionByName(latest)
-        B.write_version(after, state_root, batch_id)
-
-    B.run_to_end(stream, f"{job_root}/checkpoint", handle)
-    # A slot whose files arrived in two micro-batches has a row from each; the
-    # later one, with the larger total, is the slot's total.
-    return B.read_batches(spark, out_root, RUNNING_SCHEMA).groupBy("batch_start", "word").agg(F.max("total").alias("total"))
+def _add_slots(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    counts = pd.concat(frames).groupby("slot")["n"].sum()
+    totals = counts.cumsum() + (state.get[0] if state.exists else 0)
+    state.update((int(totals.iloc[-1]),))
+    yield pd.DataFrame({"slot": totals.index, "word": key[0], "total": totals.to_numpy()})
 
 
-def running_word_totals_live(spark: SparkSession, stream: DataFrame, job_root: str, every: str | None = None) -> DataFrame:
-    """The running word count kept in Spark's state store, for a live spool.
+def running_word_totals(spark: SparkSession, stream: DataFrame, job_root: str, echo_rows: int = 10) -> DataFrame:
+    """Per arrival slot and word seen in it, the word's total since the start.
 
-    A streaming aggregate in update mode keeps one total per word in the
-    state store (configure the RocksDB provider for large state) and touches
-    only the words of each micro-batch. Each row also carries the latest arrival slot of its word,
-    which is the micro-batch's slot when every micro-batch is one 2-second
-    arrival batch (a 2-second processing-time trigger on files that land as
-    they arrive). A backlog read at once puts several slots in one
-    micro-batch; :func:`running_word_totals` is exact for that case.
+    Spark's state store keeps one total per word and is checkpointed with the
+    query; a micro-batch reads and changes only the totals of its own words. It
+    may hold several slots, which are added in order. Words are counted per slot
+    before they meet, so a common word is a few rows. Rows are stored under their
+    micro-batch's id, so a replayed batch replaces its earlier rows, and the first
+    ``echo_rows`` of each slot are printed. Returns the rows of all batches so far.
     """
     out_root = f"{job_root}/out"
+    slot = F.unix_micros("batch_start").alias("slot")
+    words = explode_words(with_batch_start(stream), keep=["batch_start"]).select("word", slot)
     totals = (
-        explode_words(with_batch_start(stream), keep=["batch_start"])
+        words.mapInPandas(_slot_counts, "word string, slot long, n long")
         .groupBy("word")
-        .agg(F.max("batch_start").alias("batch_start"), F.count(F.lit(1)).alias("total"))
+        .applyInPandasWithState(
+            _add_slots, "slot long, word string, total long", "total long", "append", GroupStateTimeout.NoTimeout
+        )
+        .select(F.timestamp_micros("slot").alias("batch_start"), "word", "total")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        B.write_batch(batch.select("batch_start", "word", "total"), out_root, batch_id)
+        B.write_batch(batch, out_root, batch_id)
+        if echo_rows:
+            written = spark.read.parquet(B.batch_path(out_root, batch_id))
+            B.echo(top_per_group(written, ["batch_start"], [F.col("word")], echo_rows, rank=None), ["batch_start", "word"])
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(handle).option(
-        "checkpointLocation", f"{job_root}/checkpoint"
-    )
-    if every is not None:
-        writer.trigger(processingTime=every).start()
-        return B.read_batches(spark, out_root, RUNNING_SCHEMA)
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return B.read_batches(spark, out_root, RUNNING_SCHEMA).select("batch_start", "word", "total")
+    B.run_to_end(totals, f"{job_root}/checkpoint", handle)
+    # A slot whose files arrived in two micro-batches has a row from each; the
+    # later one, with the larger total, is the slot's total.
+    return B.read_batches(spark, out_root, RUNNING_SCHEMA).groupBy("batch_start", "word").agg(F.max("total").alias("total"))
 
 
 def batch_previews(spark: SparkSession, stream: DataFrame, job_root: str, rows: int = 10, echo: bool = True) -> DataFrame:
@@ -132,7 +117,7 @@ def batch_previews(spark: SparkSession, stream: DataFrame, job_root: str, rows:
         counts = count_by(explode_words(with_batch_start(batch), keep=["batch_start"]), ["batch_start", "word"])
         B.write_batch(counts, out_root, batch_id)
         if echo:
-            B.echo(preview(spark.read.parquet(B.batch_path(out_root, batch_id))).orderBy("batch_start", "word"), 1_000_000)
+            B.echo(preview(spark.read.parquet(B.batch_path(out_root, batch_id))), ["batch_start", "word"])
 
     B.run_to_end(stream, f"{job_root}/checkpoint", handle)
     stored = B.read_batches(spark, out_root, schema).groupBy("batch_start", "word").agg(
@@ -153,7 +138,7 @@ def add_words_to_table(
 
     Each micro-batch stores its counts under its batch id (a replay replaces
     them); the merged table is the stored totals, repeated words merged, plus
-    all stored counts. A word keeps a null total only if all its stored
+    all stored counts. It is written anew at the end of each run. A word keeps a null total only if all its stored
     totals are null and it never occurs.
     """
     out_root = f"{job_root}/counts"
@@ -170,7 +155,8 @@ def add_words_to_table(
     total = F.when(F.col("_stored").isNull() & F.col("_added").isNull(), F.lit(None)).otherwise(
         F.coalesce("_stored", F.lit(0)) + F.coalesce("_added", F.lit(0))
     )
-    return merged.select("word", total.cast("long").alias("total"))
+    table = merged.select("word", total.cast("long").alias("total"))
+    return B.stored_table(spark, table, f"{job_root}/word_totals", out_root)
 
 
 def add_words_to_hash(
@@ -178,7 +164,7 @@ def add_words_to_hash(
 ) -> tuple[DataFrame, DataFrame]:
     """A hash's fields (``field, value``) after adding every micro-batch's word counts.
 
-    Returns ``(totals, rejected)`` as :func:`apply_increments` does, keyed by field.
+    The fields are written anew at the end of each run. Returns ``(totals, rejected)`` as :func:`apply_increments` does, keyed by field.
     """
     out_root = f"{job_root}/counts"
 
@@ -187,4 +173,5 @@ def add_words_to_hash(
 
     B.run_to_end(stream, f"{job_root}/checkpoint", handle)
     incs = B.read_batches(spark, out_root, COUNTS_SCHEMA).select(F.col("word").alias("field"), F.col("count").alias("inc"))
-    return apply_increments(fields, incs, "field")
+    totals, rejected = apply_increments(fields, incs, "field")
+    return B.stored_table(spark, totals, f"{job_root}/fields", out_root), rejected

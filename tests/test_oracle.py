@@ -62,6 +62,7 @@ CASES = [
     (users, users_sql, "delete_users"),
     (users, users_sql, "update_users"),
     (streams, streams_sql, "read_lines"),
+    (streams, streams_sql, "all_source_word_totals"),
     (streams, streams_sql, "socket_running_count"),
     (streams, streams_sql, "socket_words_to_table"),
     (streams, streams_sql, "socket_words_to_hash"),

@@ -146,17 +146,3 @@ def test_files_out_of_offset_order_are_read_once(spark):
 def test_tokens_used_by_streams(spark):
     df = spark.createDataFrame([("a  b ",)], "value string")
     assert df.select(tokens("value")).first()[0] == ["a", "", "b"]
-
-
-def test_state_store_totals_match_when_batches_are_slots(spark):
-    root = tempfile.mkdtemp(prefix="live-")
-    spool = f"{root}/spool"
-    # one file per arrival slot, landing in order, read one per micro-batch
-    by_slot = {}
-    for name, secs, lines in FILES:
-        by_slot.setdefault(int(secs // 2) * 2, []).append((name, secs, lines))
-    for slot in sorted(by_slot):
-        rows = [(n, i + 1, BASE + dt.timedelta(seconds=s), v) for n, s, ls in by_slot[slot] for i, v in enumerate(ls)]
-        spark.createDataFrame(rows, LINE_FEED).coalesce(1).write.mode("append").parquet(spool)
-    live = spool_jobs.running_word_totals_live(spark, _lines(spark, spool), f"{root}/live")
-    assert _as_dict(live) == _expected_running()
