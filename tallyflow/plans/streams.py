@@ -9,6 +9,7 @@ query run.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -21,7 +22,7 @@ from tallyflow.functions.text import utf8
 from tallyflow.operators import log as L
 from tallyflow.operators import offsets as O
 from tallyflow.operators.words import explode_words
-from tallyflow.session import work_path
+from tallyflow.session import job_path, work_path
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import batches as B
 from tallyflow.streaming import log_jobs, spool_jobs, text_sources, user_code
@@ -89,11 +90,14 @@ def socket_words_to_hash(spark: SparkSession, tables_dir: str, hash_key: str = "
     return totals.select("field", "total")
 
 
-def fold_state_custom(spark: SparkSession, tables_dir: str, fold=user_code.sum_fold) -> DataFrame:
-    """Per micro-batch, each word's state after folding its new occurrences with ``fold``."""
+def fold_state_custom(spark: SparkSession, tables_dir: str, fold=user_code.sum_fold, merge=operator.add) -> DataFrame:
+    """Per micro-batch, each word's state after folding its new occurrences with ``fold``.
+
+    ``merge`` joins states folded apart; None is for folds that need all values in one place.
+    """
     job = work_path(spark, "fold_state")
     words = explode_words(_lines(spark, tables_dir)).withColumn("one", F.lit(1))
-    folded = user_code.fold_by_key(words, "word", "one", fold)
+    folded = user_code.fold_by_key(words, "word", "one", fold, merge)
     out = f"{job}/out"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -160,8 +164,7 @@ def publish_messages(spark: SparkSession, tables_dir: str, topic: str = "spool_l
 
 def read_topics(spark: SparkSession, tables_dir: str, topics: Sequence[str] = ("letters", "seq_ids")) -> DataFrame:
     """Records of chosen topics, keys and values decoded, each once, written to a table."""
-    job = work_path(spark, "read_topics")
-    out = log_jobs.decoded_topics(spark, _log(spark, tables_dir), topics, f"{job}/records", f"{job}/checkpoint")
+    out = log_jobs.decoded_topics(spark, _log(spark, tables_dir), topics, work_path(spark, "read_topics"))
     return out.select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -182,9 +185,16 @@ def batch_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_jobs.batch_sizes(spark, _log(spark, tables_dir), work_path(spark, "record_counts"))
 
 
-def checkpointed_topic_batch_sizes(spark: SparkSession, tables_dir: str, topic: str = "notices") -> DataFrame:
-    """Records per capped batch of a topic stream that resumes from its checkpoint."""
-    return log_jobs.batch_sizes(spark, _log(spark, tables_dir, [topic]), work_path(spark, "batch_sizes"))
+def checkpointed_topic_batch_sizes(
+    spark: SparkSession, tables_dir: str, topic: str = "notices", name: str | None = None
+) -> DataFrame:
+    """Records per capped batch of a topic stream.
+
+    Under a ``name`` the job continues from the checkpoint of its last start, or
+    begins afresh if there is none; without one it always begins afresh.
+    """
+    job = job_path(spark, name) if name else work_path(spark, "batch_sizes")
+    return log_jobs.batch_sizes(spark, _log(spark, tables_dir, [topic]), job)
 
 
 def topic_batch_sizes_with_offset_tree(

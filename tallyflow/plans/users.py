@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyflow.operators import users as U
 from tallyflow.session import materialize, work_path
-from tallyflow.sources.jdbc import read_by_id_ranges
-from tallyflow.sources.tables import read_table, table_path
+from tallyflow.sources.jdbc import read_parquet_by_id_ranges
+from tallyflow.sources.tables import USER_ACCOUNTS, read_table, table_path
 
 
 def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,9 +26,7 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_user_table(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
     """The user table as typed rows, read in parallel id ranges."""
-    return read_by_id_ranges(spark, table_path(tables_dir, "user_accounts"), "id", partitions).select(
-        "id", "name", "nickname"
-    )
+    return read_parquet_by_id_ranges(spark, table_path(tables_dir, "user_accounts"), USER_ACCOUNTS, "id", partitions)
 
 
 def filter_users(spark: SparkSession, tables_dir: str, name: str | None = None, nickname: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ takes written data with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -69,6 +70,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tallyflow/{name}-{uuid.uuid4().hex}"
 
 
+def job_path(spark: SparkSession, name: str) -> str:
+    """The lasting folder of the job called ``name``: each start under that name finds what the last one left."""
+    if not re.fullmatch(r"\w[\w.-]*", name):
+        raise ValueError(f"a job's name may hold letters, digits, '_', '-' and '.': {name!r}")
+    return f"{checkpoint_root(spark)}/tallyflow/jobs/{name}"
+
+
 def materialize(spark: SparkSession, df, name: str = "stage"):
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tallyflow.functions.shipping import ship_by_value
 from tallyflow.functions.text import utf8
 from tallyflow.operators import log as L
-from tallyflow.operators.ranges import RANGE_SCHEMA, offset_ranges_of, outside_ranges
+from tallyflow.operators.ranges import RANGE_SCHEMA, offset_ranges_of, outside_ranges, unread_records
 from tallyflow.operators.words import count_by, explode_words, top_per_group
 from tallyflow.streaming import batches as B
 from tallyflow.streaming.counters import apply_increments
@@ -247,20 +247,33 @@ def add_values_to_counters(spark: SparkSession, stream: DataFrame, current: Data
     return B.stored_table(spark, totals, f"{job_root}/counters", out), rejected
 
 
-def decoded_topics(spark: SparkSession, stream: DataFrame, topics: Sequence[str], table_path: str, checkpoint: str) -> DataFrame:
-    """Records of chosen topics with keys and values as text, each record once, appended to a table."""
-    chosen = stream.where(F.col("topic").isin(list(topics))).dropDuplicates(L.RECORD_KEY)
-    out = chosen.select("topic", "partition", "offset", utf8("key").alias("key"), utf8("value").alias("value"), "timestamp")
-    query = (
-        out.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(table_path)
+DECODED_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+])
+
+
+def decoded_topics(spark: SparkSession, stream: DataFrame, topics: Sequence[str], job_root: str) -> DataFrame:
+    """Records of chosen topics with keys and values as text, each record once, appended to a table.
+
+    Which records were read is kept as ranges of offsets, one for each gap and batch.
+    """
+    table, read_root = f"{job_root}/records", f"{job_root}/read"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(L.RECORD_KEY)
+        if batch_id > 0:
+            fresh = unread_records(fresh, read_ranges(spark, read_root, batch_id))
+        text = {"key": utf8("key"), "value": utf8("value")}
+        B.write_batch(fresh.withColumns(text).select(DECODED_SCHEMA.names), table, batch_id)
+        B.write_batch(offset_ranges_of(batch), read_root, batch_id)
+
+    B.run_to_end(stream.where(F.col("topic").isin(list(topics))), f"{job_root}/checkpoint", handle)
+    return B.read_batches(spark, table, DECODED_SCHEMA).select(DECODED_SCHEMA.names)
 
 
 def event_time_windows(spark: SparkSession, stream: DataFrame, job_root: str, window: str = "10 minutes",

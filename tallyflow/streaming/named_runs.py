@@ -9,14 +9,13 @@ the next run that ends.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.operators.words import count_by, explode_words
-from tallyflow.session import checkpoint_root
+from tallyflow.session import job_path
 from tallyflow.streaming import batches as B
 
 FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("lines", T.LongType())])
@@ -34,22 +33,15 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """The lasting folder of the job called ``name``, on the file system the cluster shares."""
-    if not re.fullmatch(r"\w[\w.-]*", name):
-        raise ValueError(f"a job's name may hold letters, digits, '_', '-' and '.': {name!r}")
-    return f"{checkpoint_root(spark)}/tallyflow/jobs/{name}"
-
-
 def word_totals(spark: SparkSession, name: str) -> DataFrame:
     """``word, total`` over all finished runs of a job."""
     runs = finished_runs(spark, name).agg(F.max("run")).first()[0]
-    return B.read_version(spark, f"{job_folder(spark, name)}/totals", -1 if runs is None else runs, TOTALS_SCHEMA)
+    return B.read_version(spark, f"{job_path(spark, name)}/totals", -1 if runs is None else runs, TOTALS_SCHEMA)
 
 
 def finished_runs(spark: SparkSession, name: str) -> DataFrame:
     """One row per finished run of a job, with the columns of ``RUN_SCHEMA``; none before its first."""
-    return B.read_batches(spark, f"{job_folder(spark, name)}/runs", RUN_SCHEMA).select(RUN_SCHEMA.names)
+    return B.read_batches(spark, f"{job_path(spark, name)}/runs", RUN_SCHEMA).select(RUN_SCHEMA.names)
 
 
 def run_word_count(spark: SparkSession, lines: DataFrame, name: str, run_date: dt.date) -> DataFrame:
@@ -58,7 +50,7 @@ def run_word_count(spark: SparkSession, lines: DataFrame, name: str, run_date: d
     ``lines`` is a stream of ``file_name, value``. A run without new lines leaves
     no report. ``new_words`` are those that no earlier run counted.
     """
-    home = job_folder(spark, name)
+    home = job_path(spark, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         B.write_batch(count_by(batch, ["file_name"], out="lines"), f"{home}/files", batch_id)

@@ -9,7 +9,9 @@ depend on where the micro-batches were cut.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ from tallyflow.streaming.counters import apply_increments
 
 ship_by_value(__name__)
 
+#: Groups of words whose totals are stored together.
+WORD_GROUPS = 1_024
+
 RUNNING_SCHEMA = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
     T.StructField("word", T.StringType()),
@@ -57,17 +62,29 @@ def _slot_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _add_slots(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    counts = pd.concat(frames).groupby("slot")["n"].sum()
-    totals = counts.cumsum() + (state.get[0] if state.exists else 0)
-    state.update((int(totals.iloc[-1]),))
-    yield pd.DataFrame({"slot": totals.index, "word": key[0], "total": totals.to_numpy()})
-
-
-def running_word_totals(spark: SparkSession, stream: DataFrame, job_root: str, echo_rows: int = 10) -> DataFrame:
+    totals = dict(zip(*state.get, strict=True)) if state.exists else {}
+    counts = Counter()
+    for frame in frames:
+        for word, slot, n in zip(*(frame[name].tolist() for name in ("word", "slot", "n")), strict=True):
+            counts[word, slot] += n
+    rows = []
+    for (word, slot), n in sorted(counts.items()):
+        totals[word] = totals.get(word, 0) + n
+        rows.append((slot, word, totals[word]))
+    state.update((list(totals), list(totals.values())))
+    yield pd.DataFrame(rows, columns=["slot", "word", "total"])
+
+
+def running_word_totals(
+    spark: SparkSession, stream: DataFrame, job_root: str, echo_rows: int = 10, groups: int = WORD_GROUPS
+) -> DataFrame:
     """Per arrival slot and word seen in it, the word's total since the start.
 
-    Spark's state store keeps one total per word and is checkpointed with the
-    query; a micro-batch reads and changes only the totals of its own words. It
+    Spark's state store keeps every word's total and is checkpointed with the
+    query. Words are stored in ``groups`` by their hash, so that Python is called
+    once for several words; a micro-batch reads and changes only the groups of its
+    own words. ``groups`` belongs to the checkpoint: choose it at the first start,
+    so that a group holds some dozens of words. A micro-batch
     may hold several slots, which are added in order. Words are counted per slot
     before they meet, so a common word is a few rows. Rows are stored under their
     micro-batch's id, so a replayed batch replaces its earlier rows, and the first
@@ -78,9 +95,14 @@ def running_word_totals(spark: SparkSession, stream: DataFrame, job_root: str, e
     words = explode_words(with_batch_start(stream), keep=["batch_start"]).select("word", slot)
     totals = (
         words.mapInPandas(_slot_counts, "word string, slot long, n long")
-        .groupBy("word")
+        .withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
+        .groupBy("group")
         .applyInPandasWithState(
-            _add_slots, "slot long, word string, total long", "total long", "append", GroupStateTimeout.NoTimeout
+            _add_slots,
+            "slot long, word string, total long",
+            "words array<string>, totals array<long>",
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
         .select(F.timestamp_micros("slot").alias("batch_start"), "word", "total")
     )

@@ -10,6 +10,7 @@ restored with the query.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,11 +32,16 @@ def fold_by_key(
     key: str,
     value: str,
     fold: Callable[[list[int], int | None], int | None] = sum_fold,
+    merge: Callable[[int, int], int] | None = None,
 ) -> DataFrame:
     """Per micro-batch, each key with new values and its state after ``fold``.
 
     ``fold(new_values, previous_state)`` returns the new state, or None to
     drop the key's state. Output rows: ``key, state`` (update mode).
+
+    A fold whose states can be joined by ``merge(state, state)`` first folds the
+    values where they lie, from no state. Only these parts meet, so a common key
+    is a few rows. Without ``merge`` all new values of a key come to one task.
     """
     out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("state", T.LongType())])
     state_schema = T.StructType([T.StructField("state", T.LongType())])
@@ -43,14 +49,26 @@ def fold_by_key(
     def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         new_values = [int(v) for frame in frames for v in frame[value].tolist()]
         previous = state.get[0] if state.exists else None
-        folded = fold(new_values, previous)
+        if merge is None:
+            folded = fold(new_values, previous)
+        else:
+            folded = reduce(merge, new_values if previous is None else [previous, *new_values])
         if folded is None:
             state.remove()
         else:
             state.update((int(folded),))
         yield pd.DataFrame({key: [k[0]], "state": pd.array([folded], dtype="Int64")})
 
-    return stream.select(key, value).groupBy(key).applyInPandasWithState(
+    def fold_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            parts = {k: fold(group.tolist(), None) for k, group in frame.groupby(key, dropna=False)[value]}
+            kept = {k: part for k, part in parts.items() if part is not None}
+            yield pd.DataFrame({key: kept.keys(), value: kept.values()})
+
+    values = stream.select(key, value)
+    if merge is not None:
+        values = values.mapInPandas(fold_parts, T.StructType([out_schema[0], T.StructField(value, T.LongType())]))
+    return values.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
 

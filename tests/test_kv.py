@@ -114,12 +114,10 @@ def test_lifetimes(spark):
     assert errors == [(41, "not_integer")]
 
 
-def test_expire_keys_boundary(spark):
+def test_expire_keys_boundary(spark, tmp_path):
     at = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
     rows = [("gone", "f", "1", at), ("gone", "g", "2", at), ("kept", None, "3", at + dt.timedelta(seconds=1)),
             ("forever", None, "4", None)]
-    snapshot = spark.createDataFrame(rows, KV_SNAPSHOT)
-    t = F.lit("2026-03-03 00:00:00+00:00").cast("timestamp")
-    lapsed = snapshot.groupBy("key").agg(F.max(F.col("expires_at") <= t).alias("_gone"))
-    kept = snapshot.join(lapsed, "key").where(~F.coalesce("_gone", F.lit(False)))
+    spark.createDataFrame(rows, KV_SNAPSHOT).write.parquet(f"{tmp_path}/kv_snapshot.parquet")
+    kept = plans.expire_keys(spark, str(tmp_path), "2026-03-03 00:00:00+00:00")
     assert sorted(r.key for r in kept.collect()) == ["forever", "kept"]

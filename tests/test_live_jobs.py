@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import utf8
 from tallyflow.operators.ranges import offset_ranges_of, outside_ranges, unread_records
+from tallyflow.plans import streams
+from tallyflow.session import job_path
 from tallyflow.sources.tables import LINE_FEED, MESSAGE_LOG
-from tallyflow.streaming import batches, named_runs, text_sources
+from tallyflow.streaming import batches, log_jobs, named_runs, text_sources
 
 NOW = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 NAMES = {"log": "log_count", "spool": "spool_count"}
@@ -119,7 +121,7 @@ def test_named_runs_continue_where_the_last_one_ended(spark, tmp_path, monkeypat
     assert {r["word"]: r["total"] for r in named_runs.word_totals(spark, name).collect()} == {"x": 3, "y": 1, "z": 2, "": 1}
     assert run(other, days[4]) == [(days[4], 3, 6, 7, 4, 7)]
     with pytest.raises(ValueError):
-        named_runs.job_folder(spark, "../elsewhere")
+        job_path(spark, "../elsewhere")
 
 
 @pytest.mark.parametrize("block_size", [4, 1 << 20])
@@ -136,3 +138,27 @@ def test_ranges_tell_which_records_were_read(spark, block_size):
     for left in (outside_ranges(every, overlapping, block_size), unread_records(every, overlapping)):
         assert left.columns == every.columns and sorted((r["partition"], r["offset"]) for r in left.collect()) == expected
     assert unread_records(every, ranges.where(F.lit(False))).count() == 60
+
+
+def test_a_named_job_continues_from_its_checkpoint(spark, tmp_path):
+    name = f"sizes-{uuid.uuid4().hex}"
+
+    def run():
+        return [tuple(r) for r in streams.checkpointed_topic_batch_sizes(spark, str(tmp_path), "t", name).collect()]
+
+    drop_messages(spark, tmp_path, [(o, b"x") for o in range(5)])
+    (tmp_path / "log").rename(tmp_path / "message_log.parquet")
+    (tmp_path / "log").symlink_to(tmp_path / "message_log.parquet")
+    assert run() == run() == [(0, 5)]
+    drop_messages(spark, tmp_path, [(o, b"x") for o in range(3, 9)])
+    assert run() == [(0, 9)]
+    assert len(os.listdir(f"{job_path(spark, name)}/read")) == 2  # each file was read by one batch
+
+
+def test_decoded_topics_hold_each_record_once(spark, tmp_path):
+    for records in ([(0, b"a"), (2, b"\xff"), (0, b"a")], [(1, None), (2, b"\xff")]):
+        drop_messages(spark, tmp_path, records)
+    stream = spark.readStream.schema(MESSAGE_LOG).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/log")
+    rows = log_jobs.decoded_topics(spark, stream, ["t"], f"{tmp_path}/job").orderBy("offset").collect()
+    assert [(r["offset"], r["value"]) for r in rows] == [(0, "a"), (1, None), (2, "\ufffd")]
+    assert log_jobs.decoded_topics(spark, stream, ["other"], f"{tmp_path}/other").isEmpty()
