@@ -29,7 +29,6 @@ TEXTS_PER_LANGUAGE = 1_000
 LEARNING_ROUNDS = 3
 #: Added to every piece's expected count, so that no piece is impossible.
 SMOOTHING = 0.05
-LONGEST_PIECE = 8
 CACHED_WORDS = 200_000
 #: Words scored together; bounds the table of partial sums.
 WORDS_AT_ONCE = 10_000
@@ -49,7 +48,7 @@ def read_pieces(tokenizer_dir: str | None = None, file: str = PIECES_FILE) -> di
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], file)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     known = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not model.is_byte(i)}
-    pieces = sorted(piece for piece in known if 0 < len(piece) <= LONGEST_PIECE)
+    pieces = sorted(known - {""})
     beginnings = {piece[:i]: 0 for piece in pieces for i in range(1, len(piece))}
     return beginnings | {piece: i for i, piece in enumerate(pieces, 1)}
 
@@ -68,7 +67,7 @@ class Segmentations:
             n, before = len(word), len(places)
             for begin in range(n):
                 places.append((begin << 6 | begin + 1) << 20 | pieces.get(word[begin], 0))
-                for end in range(begin + 2, min(begin + LONGEST_PIECE, n) + 1):
+                for end in range(begin + 2, n + 1):
                     piece = pieces.get(word[begin:end])
                     if piece is None:
                         break
@@ -211,8 +210,9 @@ def with_language(documents: DataFrame, pieces: dict[str, int]) -> DataFrame:
     """``documents`` with ``held_out``, ``lang_pred`` and ``score``.
 
     The model is learned from the labelled documents that are not held out.
-    Null labels teach nothing; without any labels every prediction is ``und``.
-    Columns of the same names are replaced, all others stay.
+    Null labels teach nothing; without any labels every prediction is ``und``. A
+    run of more than 40 letters is read as several words. Columns of the same names
+    are replaced, all others stay.
     """
     model = learned(documents.where(~held_out()), pieces)
     return (
