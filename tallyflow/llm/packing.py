@@ -9,7 +9,6 @@ Each piece then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -25,8 +24,7 @@ from tallyflow.session import materialize
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 250_000
-SENTENCE_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
+CACHED_WORDS = 1_000_000
 RANK_BLOCK_ROWS = 1_000_000
 
 
@@ -39,8 +37,8 @@ class WordTokens(dict):
     """Each word's token ids as little-endian unsigned 32-bit bytes.
 
     The tokenizer drops white space and never joins words across it, so a
-    text's ids are its words' ids in a row. It folds case and takes a full stop
-    or comma after a letter by itself, so words are looked up without either.
+    text's ids are its words' ids in a row. It folds case, and takes a full stop
+    or comma after a letter by itself, so such a word needs no encoding of its own.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -48,15 +46,22 @@ class WordTokens(dict):
         self.tokenizer.encode_special_tokens = True
 
     def ids(self, text: str | None) -> bytes:
-        words = SENTENCE_MARK.sub(rb" \1", (text or "").encode().lower()).split()
-        if new := list({word for word in words if word not in self}):
+        words = (text or "").encode().lower().split()
+        if new := {word for word in set(words) if word not in self}:
             if len(self) > CACHED_WORDS:
                 self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, found, strict=True))
+                new = set(words)
+            self.learn(new)
         return b"".join(map(self.__getitem__, words))
 
+    def learn(self, words: set[bytes]) -> None:
+        marked = {word for word in words if word.endswith((b".", b",")) and word[-2:-1].islower()}
+        parts = {part for word in marked for part in (word[:-1], word[-1:])}
+        new = [word for word in (words - marked) | parts if word not in self]
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        self.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, found, strict=True))
+        self.update((word, self[word[:-1]] + self[word[-1:]]) for word in marked)
+
 
 def token_pieces(documents: DataFrame, tokenizer_json: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's tokens and the end token.
