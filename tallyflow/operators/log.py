@@ -95,6 +95,15 @@ def group_starts(log: DataFrame, ledger: DataFrame, group: str, topics: Sequence
     return reconcile(log_bounds, saved)
 
 
+def all_group_starts(log_bounds: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``group_id, topic, partition, start_offset`` of every group, over the topics where it has ledger rows."""
+    parts = ledger.select("group_id", "topic").distinct().join(log_bounds, "topic")
+    valid = F.col("next_offset").between(F.col("earliest"), F.col("latest"))
+    return parts.join(saved_positions(ledger), ["group_id", *PARTITION_KEY], "left").select(
+        "group_id", *PARTITION_KEY, F.when(valid, F.col("next_offset")).otherwise(F.col("earliest")).alias("start_offset")
+    )
+
+
 def from_starts(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's ``start_offset``; partitions without a start are left out.
 

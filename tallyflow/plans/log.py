@@ -321,16 +321,8 @@ def backlog_batch_plan(spark: SparkSession, tables_dir: str, cap: int = L.DEFAUL
     """Per group: records left to read, capped batches and seconds to catch up."""
     log = _log(spark, tables_dir).select(*L.RECORD_KEY)
     ledger = _ledger(spark, tables_dir)
-    group_topics = ledger.select("group_id", "topic").distinct()
-    parts = group_topics.join(L.bounds(log), "topic")
-    saved = L.saved_positions(ledger)
-    starts = parts.join(saved, O.LEDGER_KEY, "left").withColumn(
-        "_start",
-        F.when(F.col("next_offset").between(F.col("earliest"), F.col("latest")), F.col("next_offset")).otherwise(
-            F.col("earliest")
-        ),
-    )
-    remaining = L.count_from(log, starts, "_start", "_remaining", O.LEDGER_KEY)
+    starts = L.all_group_starts(L.bounds(log), ledger)
+    remaining = L.count_from(log, starts, "start_offset", "_remaining", O.LEDGER_KEY)
     per_group = remaining.groupBy("group_id").agg(
         F.sum("_remaining").alias("records"),
         F.max(F.ceil(F.col("_remaining") / cap)).alias("batches"),

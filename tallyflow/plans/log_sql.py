@@ -293,3 +293,27 @@ SELECT group_id, topic, "partition", count(*)::BIGINT AS snapshots, min_by(lag,
   count(*) FILTER (lag < was)::BIGINT AS falls, max_by(lag, batch_time) > min_by(lag, batch_time) AS growing
 FROM steps GROUP BY ALL
 """
+
+TRIM_CONSUMED_LOG_SQL = f"""
+WITH starts AS (
+  SELECT g.group_id, b.topic, b."partition",
+    CASE WHEN s.next_offset BETWEEN b.earliest AND b.latest THEN s.next_offset ELSE b.earliest END AS start_offset
+  FROM (SELECT DISTINCT group_id, topic FROM offset_ledger) g JOIN ({BOUNDS}) b USING (topic)
+  LEFT JOIN ({SAVED}) s ON s.group_id = g.group_id AND s.topic = b.topic AND s."partition" = b."partition"),
+slowest AS (
+  SELECT DISTINCT ON (topic, "partition") * FROM starts ORDER BY topic, "partition", start_offset, group_id)
+SELECT r.topic, r."partition", count(*) FILTER (r."offset" < s.start_offset) AS removed,
+  count(*) FILTER (s.start_offset IS NULL OR r."offset" >= s.start_offset) AS kept, any_value(s.group_id) AS held_by
+FROM ({RECORDS}) r LEFT JOIN slowest s ON s.topic = r.topic AND s."partition" = r."partition"
+GROUP BY r.topic, r."partition"
+"""
+
+REWIND_GROUP_TO_TIME_SQL = f"""
+WITH seen AS (
+  SELECT r."offset", r.value, s.start_offset,
+    min(r."offset") FILTER (r."timestamp" >= TIMESTAMPTZ '2026-03-04 00:00:00+00') OVER (PARTITION BY r."partition") AS found
+  FROM ({RECORDS}) r JOIN ({_group_starts('tally-main')}) s ON s.topic = r.topic AND s."partition" = r."partition"
+  WHERE r.topic = 'letters')
+SELECT decode(value) AS value, count(*) AS subtract
+FROM seen WHERE "offset" >= found AND "offset" < start_offset AND value IS NOT NULL GROUP BY ALL
+"""

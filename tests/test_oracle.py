@@ -12,6 +12,7 @@ from tallyflow.plans import (
     lines_sql,
     log,
     log_sql,
+    retention,
     streams,
     streams_sql,
     users,
@@ -55,6 +56,8 @@ CASES = [
     (log, log_sql, "recount_processed_messages"),
     (log, log_sql, "replay_overcount"),
     (log, log_sql, "lag_trend"),
+    (retention, log_sql, "trim_consumed_log"),
+    (retention, log_sql, "rewind_group_to_time"),
     (kv, kv_sql, "expire_keys"),
     (kv, kv_sql, "kv_hot_keys"),
     (users, users_sql, "read_user_table"),
