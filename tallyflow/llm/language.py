@@ -24,8 +24,10 @@ from tallyflow.llm.workers import give_back_memory
 
 PIECES_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
-#: At most this many labelled texts per language teach the model.
+#: At most this many different labelled texts per language teach the model.
 TEXTS_PER_LANGUAGE = 1_000
+#: A language's texts are ranked in so many parts first.
+RANKED_PARTS = 64
 LEARNING_ROUNDS = 3
 #: Added to every piece's expected count, so that no piece is impossible.
 SMOOTHING = 0.05
@@ -127,10 +129,21 @@ class LanguageModel:
         return np.concatenate(scores)
 
 
+def smallest(hashes: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("text_hash"))
+    return hashes.withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank")
+
+
 def word_counts(labelled: DataFrame, limit: int) -> DataFrame:
-    """``lang, word, n`` over at most ``limit`` texts of each language, chosen by a hash of the text."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = labelled.select("lang", "text").withColumn("rank", rank).where(F.col("rank") <= limit)
+    """``lang, word, n`` over at most ``limit`` different texts of each language, those with the smallest hashes.
+
+    Only hashes are ranked, first in parts of a language and then among the parts'
+    winners, so a language that most texts share is spread over many tasks.
+    """
+    hashed = labelled.select("lang", F.xxhash64("text").alias("text_hash"), "text")
+    parts = hashed.select("lang", "text_hash").distinct().withColumn("part", F.pmod("text_hash", F.lit(RANKED_PARTS)))
+    chosen = smallest(smallest(parts, ["lang", "part"], limit), ["lang"], limit).drop("part")
+    sample = hashed.join(chosen, ["lang", "text_hash"], "left_semi").dropDuplicates(["lang", "text_hash"])
 
     @F.pandas_udf("array<string>")
     def words(texts: pd.Series) -> pd.Series:

@@ -34,6 +34,7 @@ SLACK = 0.1
 SAMPLE = 1024
 #: For larger sets the share of common shingles in the samples has a standard deviation of 0.011.
 SAMPLE_SLACK = 0.04
+BELOW_ALL_ESTIMATES = -1.0
 SKETCH = "n_shingles bigint, set_digest binary, bands array<bigint>, low_bits array<bigint>"
 
 
@@ -231,7 +232,11 @@ def joined_by(spark: SparkSession, components: DataFrame, links: DataFrame) -> D
 
 
 def near_duplicates(
-    spark: SparkSession, documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
+    spark: SparkSession,
+    documents: DataFrame,
+    size: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    estimate: bool = True,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``documents``.
 
@@ -240,8 +245,12 @@ def near_duplicates(
     common. ``component_id`` is the smallest ``doc_id`` reachable over links,
     and only that document is ``kept``. Texts without words are linked with
     nothing. Repeated rows get the same result; a null ``doc_id`` is kept.
+
+    Pairs whose estimated similarity lies far below the limit are not compared.
+    Without ``estimate`` every pair that shares a band and is not yet connected is
+    compared on its full sets; that takes long where many texts are nearly similar.
     """
-    limit = percent / 100
+    limit = percent / 100 if estimate else BELOW_ALL_ESTIMATES
     sketches = materialize(spark, documents.select("doc_id", sketcher(size)("text").alias("s")).select("doc_id", "s.*"))
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(spark, filled.groupBy("set_digest").agg(F.min("doc_id").alias("node")), "classes")

@@ -123,7 +123,8 @@ def test_repeated_windows_go(documents, bucket_rows):
         assert row["n_words"] - row["n_removed"] == len(expected[row["doc_id"]])
 
 
-def test_near_duplicates_match_all_pairs(spark, documents):
+@pytest.mark.parametrize("estimate", [True, False])
+def test_near_duplicates_match_all_pairs(spark, documents, estimate):
     sets = []
     for text in TEXTS:
         found = words(text.lower() if text else text)
@@ -134,7 +135,7 @@ def test_near_duplicates_match_all_pairs(spark, documents):
             if one and sets[j] and 100 * len(one & sets[j]) >= 85 * len(one | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    for row in minhash.near_duplicates(spark, documents, 3, 85).collect():
+    for row in minhash.near_duplicates(spark, documents, 3, 85, estimate).collect():
         assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
 
 
@@ -148,6 +149,14 @@ def test_languages_are_told_apart(spark):
         assert row["lang_pred"] == (row["lang"] if row["doc_id"] < 900 else "und") and 0 <= row["score"] <= 1
 
 
+def test_languages_learn_from_different_texts(spark):
+    rows = [("xx", "mu")] * 50 + [("xx", f"w{chr(97 + i)}") for i in range(20)] + [("yy", "mu"), ("yy", "na na")]
+    counted = language.word_counts(spark.createDataFrame(rows, "lang string, text string").repartition(4), 5).collect()
+    found = {(row["lang"], row["word"]): row["count"] for row in counted}
+    assert sum(n for (lang, _), n in found.items() if lang == "xx") == 5 and found.get(("xx", "mu"), 1) == 1
+    assert (found["yy", "mu"], found["yy", "na"]) == (1, 2)
+
+
 def test_archives_round_trip_and_report_damage(spark, tmp_path):
     html = [None, "", "<p>é</p>" * 40, "<p>é</p>" * 40, "<b>x</b>"]
     pages = spark.createDataFrame([(i, "http://a/ b", h) for i, h in enumerate(html)], "page_id long, url string, html string")
