@@ -26,8 +26,8 @@ PIECES_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 #: At most this many different labelled texts per language teach the model.
 TEXTS_PER_LANGUAGE = 1_000
-#: A language's texts are ranked in so many parts first.
-RANKED_PARTS = 64
+#: They are chosen in so many parts of each language.
+SAMPLED_PARTS = 20
 LEARNING_ROUNDS = 3
 #: Added to every piece's expected count, so that no piece is impossible.
 SMOOTHING = 0.05
@@ -129,20 +129,19 @@ class LanguageModel:
         return np.concatenate(scores)
 
 
-def smallest(hashes: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("text_hash"))
-    return hashes.withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank")
-
-
 def word_counts(labelled: DataFrame, limit: int) -> DataFrame:
-    """``lang, word, n`` over at most ``limit`` different texts of each language, those with the smallest hashes.
+    """``lang, word, n`` over at most ``limit`` different texts of each language.
 
-    Only hashes are ranked, first in parts of a language and then among the parts'
-    winners, so a language that most texts share is spread over many tasks.
+    Text hashes deal a language into parts, and each part gives its share of the
+    limit, the texts with the smallest hashes. So a language that most texts share is
+    spread over many tasks, and only chosen texts are shuffled.
     """
     hashed = labelled.select("lang", F.xxhash64("text").alias("text_hash"), "text")
-    parts = hashed.select("lang", "text_hash").distinct().withColumn("part", F.pmod("text_hash", F.lit(RANKED_PARTS)))
-    chosen = smallest(smallest(parts, ["lang", "part"], limit), ["lang"], limit).drop("part")
+    parts = hashed.select("lang", "text_hash").distinct().withColumn("part", F.pmod("text_hash", F.lit(SAMPLED_PARTS)))
+    rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy("text_hash"))
+    chosen = parts.withColumn("rank", rank).where(F.col("rank") <= limit // SAMPLED_PARTS)
+    # At most ``limit`` hashes a language, so they are broadcast.
+    chosen = F.broadcast(chosen.select("lang", "text_hash"))
     sample = hashed.join(chosen, ["lang", "text_hash"], "left_semi").dropDuplicates(["lang", "text_hash"])
 
     @F.pandas_udf("array<string>")
