@@ -56,12 +56,24 @@ def sliding_counts(
         .groupBy(*keys, "_at")
         .agg(F.sum("_delta").alias("_delta"))
     )
+    return windows_of_runs(runs_of_changes(changes, keys), keys, length_micros, slide_micros, out)
+
+
+def runs_of_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``*keys, _at, _until, _count``: the window starts between which a key's count stays the same.
+
+    ``changes`` says by how much (``_delta``) a key's count differs from window start ``_at`` on.
+    """
     w = Window.partitionBy(*keys).orderBy("_at")
-    runs = (
+    return (
         changes.withColumn("_count", F.sum("_delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_until", F.lead("_at").over(w))
         .where(F.col("_count") > 0)
     )
+
+
+def windows_of_runs(runs: DataFrame, keys: Sequence[str], length_micros: int, slide_micros: int, out: str) -> DataFrame:
+    """One row per window of every run."""
     starts = F.explode(F.sequence(F.col("_at"), F.col("_until") - slide_micros, F.lit(slide_micros)))
     return runs.select(*keys, starts.alias("_start"), F.col("_count").cast("long").alias(out)).select(
         F.timestamp_micros("_start").alias("window_start"),

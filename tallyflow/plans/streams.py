@@ -25,7 +25,7 @@ from tallyflow.operators.words import explode_words
 from tallyflow.session import job_path, work_path
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import batches as B
-from tallyflow.streaming import log_jobs, spool_jobs, text_sources, user_code
+from tallyflow.streaming import log_jobs, sliding, spool_jobs, text_sources, user_code
 from tallyflow.streaming.counters import hash_fields, string_keys
 from tallyflow.streaming.publish import to_archive
 
@@ -55,6 +55,16 @@ def socket_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spool_jobs.running_word_totals(spark, _lines(spark, tables_dir), work_path(spark, "running_count"))
 
 
+def live_sliding_word_count(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Each word's count in ten-minute windows sliding every two seconds, kept by a stream.
+
+    Under a ``name`` the job goes on where its last start ended, and reads new lines only.
+    """
+    job = job_path(spark, name) if name else work_path(spark, "sliding_count")
+    sliding.run_sliding_counts(_lines(spark, tables_dir), job)
+    return sliding.sliding_windows(spark, job)
+
+
 def all_source_word_totals(
     spark: SparkSession, tables_dir: str, sources: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:

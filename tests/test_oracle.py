@@ -83,8 +83,9 @@ CASES = [
 ]
 
 LARGE = [
-    (lines, lines_sql, "sliding_word_count"),
-    (log, log_sql, "topic_sliding_word_count"),
+    (lines, lines_sql.SLIDING_WORD_COUNT_SQL, "sliding_word_count"),
+    (streams, lines_sql.SLIDING_WORD_COUNT_SQL, "live_sliding_word_count"),
+    (log, log_sql.TOPIC_SLIDING_WORD_COUNT_SQL, "topic_sliding_word_count"),
 ]
 
 
@@ -107,5 +108,5 @@ def test_matches_sql(spark, tables, plan, sql, name):
 def test_large_results_match_sql(spark, tables, plan, sql, name):
     d, con = tables
     df = getattr(plan, name)(spark, d)
-    problem = oracle.diff_large(con, df, getattr(sql, name.upper() + "_SQL"), tempfile.mkdtemp(prefix="cmp-"))
+    problem = oracle.diff_large(con, df, sql, tempfile.mkdtemp(prefix="cmp-"))
     assert problem is None, problem
