@@ -300,6 +300,19 @@ def reread_ranges(history: DataFrame) -> DataFrame:
     )
 
 
+def first_read_ranges(history: DataFrame) -> DataFrame:
+    """Offset ranges ``[from_offset, until_offset)`` with the ``batch_time`` at which a group had first read them.
+
+    What lies below a partition's first saved position was read at an unknown
+    time and is in no range; going back and reading again changes nothing.
+    """
+    ids = ["group_id", *PARTITION_KEY]
+    saved = history.groupBy(*ids, "batch_time").agg(F.max("next_offset").alias("until_offset"))
+    saved = saved.withColumn("_t", F.unix_micros("batch_time"))
+    reached = max_before(saved, ids, "_t", "until_offset", "from_offset", SNAPSHOT_BLOCK_MICROS, null_keys=False)
+    return reached.where(F.col("until_offset") > F.col("from_offset")).select(*ids, "from_offset", "until_offset", "batch_time")
+
+
 def within_ranges(log: DataFrame, ranges: DataFrame, block_size: int = 4096) -> DataFrame:
     """Each record with every range of its partition that holds its offset.
 

@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyflow.functions.numbers import parse_int64, wide
 from tallyflow.operators import kv
-from tallyflow.session import materialize, work_path
+from tallyflow.session import job_path, materialize, work_path
 from tallyflow.sources.tables import read_table
+from tallyflow.streaming.batches import materialize_once
+from tallyflow.streaming.counters import apply_increments, hash_fields
 
 
 def _replay(spark: SparkSession, tables_dir: str, lifetimes: bool):
@@ -93,3 +96,37 @@ def kv_hot_keys(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     top = per_key.orderBy(F.desc("commands"), F.col("key")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("commands"), "key")).cast("int"))
     return ranked.select("rank", "key", "commands", (F.col("commands") / F.lit(all_commands)).alias("share"))
+
+
+def repaired_totals(totals: DataFrame) -> DataFrame:
+    """``field, inc, reason`` per word of a counter table: its true total, or why there is none.
+
+    A 32-bit writer wraps a total that passes 2^31, which leaves a negative one
+    that is 2^32 too low. Lower totals can not come from a single wrap.
+    """
+    total = F.col("total")
+    true = F.when(total < 0, wide("total") + 2**32).otherwise(wide("total"))
+    reason = F.when(F.count("total") == 0, "no_total").when(F.min("total") < -(2**31), "not_repairable")
+    words = totals.where(F.col("word").isNotNull()).groupBy(F.col("word").alias("field"))
+    return words.agg(F.sum(true).alias("inc"), reason.alias("reason"))
+
+
+def move_totals_to_hash(
+    spark: SparkSession, tables_dir: str, hash_key: str = "wordcount", name: str | None = None
+) -> DataFrame:
+    """Add the relational word totals to the fields of a hash, once, repairing wrapped totals.
+
+    Writes the hash's new fields and the rejected words with their reason, and
+    returns the fields that hold integers. A move under a ``name`` happens once:
+    later calls return what the first one wrote.
+    """
+    job = job_path(spark, name) if name else work_path(spark, "moved_totals")
+    words = repaired_totals(read_table(spark, tables_dir, "word_totals"))
+    fields = hash_fields(read_table(spark, tables_dir, "kv_snapshot"), hash_key)
+    added, refused = apply_increments(fields, words.where(F.col("reason").isNull()), "field")
+    broken = words.where(F.col("reason").isNotNull()).select("field", "reason")
+    materialize_once(spark, broken.unionByName(refused.select("field", "reason")), f"{job}/rejected")
+    text = F.coalesce(F.col("total").cast("string"), "value").alias("value")
+    new_fields = fields.join(added, "field", "full_outer").select("field", text)
+    moved = materialize_once(spark, new_fields, f"{job}/fields")
+    return moved.select("field", parse_int64("value").alias("total")).where(F.col("total").isNotNull())

@@ -11,19 +11,21 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import hour_start, utf8
 from tallyflow.operators import log as L
 from tallyflow.operators import offsets as O
 from tallyflow.operators import sketches, windows
-from tallyflow.operators.sequence import max_before, previous_within, value_before
+from tallyflow.operators.sequence import max_before, previous_within, running, value_before
 from tallyflow.operators.words import count_by, explode_words, running_total, top_per_group
 from tallyflow.session import materialize, work_path
 from tallyflow.sources.tables import read_table
 
 LETTERS = "letters"
+#: Delays of one group and hour are summed in blocks of 10 seconds.
+DELAY_BLOCK_MICROS = 10_000_000
 
 
 def _log(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
@@ -246,6 +248,31 @@ def lag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trend.withColumn("growing", F.col("last_lag") > F.col("first_lag"))
 
 
+def processing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, topic and hour, how long messages waited from being sent until the group had processed them.
+
+    ``median_s`` and ``p95_s`` are delays that occur: the smallest that half and 95 %
+    of the hour's records do not exceed. Negative delays come from senders whose
+    clock was ahead. Equal delays are counted together and the counts summed in
+    blocks, so no task holds all records of a busy hour.
+    """
+    row = ["group_id", "topic", "hour"]
+    ranges = L.first_read_ranges(read_table(spark, tables_dir, "offset_history"))
+    recs = L.records(_log(spark, tables_dir).select(*L.RECORD_KEY, "timestamp"))
+    delay = (F.unix_micros("batch_time") - F.unix_micros("timestamp")).alias("delay")
+    read = L.within_ranges(recs, ranges).select("group_id", "topic", F.date_trunc("hour", "batch_time").alias("hour"), delay)
+    counted = materialize(spark, count_by(read, [*row, "delay"], out="_n"), "delays")
+    up_to = running(counted, row, "delay", "_n", "_up_to", block_size=DELAY_BLOCK_MICROS, null_keys=False)
+    ranked = up_to.join(counted.groupBy(*row).agg(F.sum("_n").alias("records")), row)
+
+    def reached_by(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("_up_to") >= percent * F.col("records"), F.col("delay"))) / 1_000_000
+
+    return ranked.groupBy(*row, "records").agg(
+        reached_by(50).alias("median_s"), reached_by(95).alias("p95_s"), (F.max("delay") / 1_000_000).alias("max_s")
+    )
+
+
 def recount_processed_messages(spark: SparkSession, tables_dir: str, group: str = "tally-main") -> DataFrame:
     """Value counts of the records that a group has read by its saved offsets, written as a table.
 

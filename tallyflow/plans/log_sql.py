@@ -317,3 +317,22 @@ WITH seen AS (
 SELECT decode(value) AS value, count(*) AS subtract
 FROM seen WHERE "offset" >= found AND "offset" < start_offset AND value IS NOT NULL GROUP BY ALL
 """
+
+PROCESSING_DELAY_SQL = f"""
+WITH saved AS (
+  SELECT group_id, topic, "partition", batch_time, max(next_offset) AS until_offset FROM offset_history GROUP BY ALL),
+steps AS (
+  SELECT *, max(until_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY batch_time
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS from_offset FROM saved),
+delays AS (
+  SELECT s.group_id, s.topic, date_trunc('hour', s.batch_time) AS hour,
+         epoch_us(s.batch_time) - epoch_us(r."timestamp") AS delay
+  FROM ({RECORDS}) r JOIN steps s
+    ON s.topic = r.topic AND s."partition" = r."partition" AND r."offset" >= s.from_offset AND r."offset" < s.until_offset),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, hour ORDER BY delay) AS place,
+         count(*) OVER (PARTITION BY group_id, topic, hour) AS records FROM delays)
+SELECT group_id, topic, hour, records, min(delay) FILTER (100 * place >= 50 * records) / 1000000 AS median_s,
+       min(delay) FILTER (100 * place >= 95 * records) / 1000000 AS p95_s, max(delay) / 1000000 AS max_s
+FROM ranked GROUP BY group_id, topic, hour, records
+"""

@@ -56,10 +56,12 @@ CASES = [
     (log, log_sql, "recount_processed_messages"),
     (log, log_sql, "replay_overcount"),
     (log, log_sql, "lag_trend"),
+    (log, log_sql, "processing_delay"),
     (retention, log_sql, "trim_consumed_log"),
     (retention, log_sql, "rewind_group_to_time"),
     (kv, kv_sql, "expire_keys"),
     (kv, kv_sql, "kv_hot_keys"),
+    (kv, kv_sql, "move_totals_to_hash"),
     (users, users_sql, "read_user_table"),
     (users, users_sql, "filter_users"),
     (users, users_sql, "delete_users"),
