@@ -25,7 +25,7 @@ from tallyflow.operators.words import explode_words
 from tallyflow.session import job_path, work_path
 from tallyflow.sources.tables import read_table, stream_table
 from tallyflow.streaming import batches as B
-from tallyflow.streaming import log_jobs, sliding, spool_jobs, text_sources, user_code
+from tallyflow.streaming import log_jobs, published_totals, sliding, spool_jobs, text_sources, user_code
 from tallyflow.streaming.counters import hash_fields, string_keys
 from tallyflow.streaming.publish import to_archive
 
@@ -172,6 +172,18 @@ def publish_messages(spark: SparkSession, tables_dir: str, topic: str = "spool_l
 
 # The message log.
 
+def publish_word_totals(
+    spark: SparkSession, tables_dir: str, topic: str = "wordfeed", target: str = "word_totals", name: str | None = None
+) -> DataFrame:
+    """The words of one topic counted batch by batch, every new total published as a message of another topic.
+
+    Under a ``name`` the job goes on where its last start ended.
+    """
+    job = job_path(spark, name) if name else work_path(spark, "published_totals")
+    messages = published_totals.publish_totals(spark, _log(spark, tables_dir, [topic]), job, target)
+    return messages.select("partition", "offset", "key", "value")
+
+
 def read_topics(spark: SparkSession, tables_dir: str, topics: Sequence[str] = ("letters", "seq_ids")) -> DataFrame:
     """Records of chosen topics, keys and values decoded, each once, written to a table."""
     out = log_jobs.decoded_topics(spark, _log(spark, tables_dir), topics, work_path(spark, "read_topics"))

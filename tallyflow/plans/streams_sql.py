@@ -126,3 +126,12 @@ words AS (SELECT from_log, unnest({LINE_TOKENS}) AS word FROM texts)
 SELECT word, count(*) FILTER (from_log = 0) AS spool_count, count(*) FILTER (from_log = 1) AS log_count, count(*) AS total
 FROM words GROUP BY word
 """
+
+# Keys and values of the published totals; their places in the topic are free.
+PUBLISHED_TOTALS_SQL = f"""
+WITH words AS (
+  SELECT batch_id, unnest({LINE_TOKENS}) AS word
+  FROM (SELECT batch_id, decode(value) AS value FROM ({BATCHED}) WHERE topic = 'wordfeed' AND value IS NOT NULL)),
+counts AS (SELECT batch_id, word, count(*) AS n FROM words GROUP BY ALL)
+SELECT encode(word) AS key, encode((sum(n) OVER (PARTITION BY word ORDER BY batch_id))::VARCHAR) AS value FROM counts
+"""

@@ -75,6 +75,24 @@ def _add_slots(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
     yield pd.DataFrame(rows, columns=["slot", "word", "total"])
 
 
+def totals_by_slot(counts: DataFrame, groups: int = WORD_GROUPS) -> DataFrame:
+    """``slot, word, total`` from a stream of ``word, slot, n``: each word's sum up to and with the slot.
+
+    The sums are kept in Spark's state store, in ``groups`` of words by their hash.
+    """
+    return (
+        counts.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
+        .groupBy("group")
+        .applyInPandasWithState(
+            _add_slots,
+            "slot long, word string, total long",
+            "words array<string>, totals array<long>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
 def running_word_totals(
     spark: SparkSession, stream: DataFrame, job_root: str, echo_rows: int = 10, groups: int = WORD_GROUPS
 ) -> DataFrame:
@@ -93,19 +111,8 @@ def running_word_totals(
     out_root = f"{job_root}/out"
     slot = F.unix_micros("batch_start").alias("slot")
     words = explode_words(with_batch_start(stream), keep=["batch_start"]).select("word", slot)
-    totals = (
-        words.mapInPandas(_slot_counts, "word string, slot long, n long")
-        .withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
-        .groupBy("group")
-        .applyInPandasWithState(
-            _add_slots,
-            "slot long, word string, total long",
-            "words array<string>, totals array<long>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        .select(F.timestamp_micros("slot").alias("batch_start"), "word", "total")
-    )
+    counts = words.mapInPandas(_slot_counts, "word string, slot long, n long")
+    totals = totals_by_slot(counts, groups).select(F.timestamp_micros("slot").alias("batch_start"), "word", "total")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         B.write_batch(batch, out_root, batch_id)

@@ -112,3 +112,10 @@ def test_large_results_match_sql(spark, tables, plan, sql, name):
     df = getattr(plan, name)(spark, d)
     problem = oracle.diff_large(con, df, sql, tempfile.mkdtemp(prefix="cmp-"))
     assert problem is None, problem
+
+
+def test_published_totals_match_sql(spark, tables):
+    d, con = tables
+    df = streams.publish_word_totals(spark, d).select("key", "value")
+    got, want = oracle.spark_rows(df), oracle.duck_rows(con, streams_sql.PUBLISHED_TOTALS_SQL, df.columns)
+    assert oracle.diff(got, want) is None, oracle.diff(got, want)
