@@ -7,17 +7,25 @@ windows at one window start and leaves them at another. A running sum of
 those entries and exits per key gives the count of every run of windows with
 the same content, and only the result rows are generated. The shuffled data
 is one row per key and slot, whatever the window length.
+
+Window starts are cut into blocks of time. Each key and block is summed by
+itself, so a frequent key is many tasks' work. Results come block by block:
+the same few window times then follow each other for every key, and a written
+result takes a fraction of the room that it takes key by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import BATCH_MICROS
 
+#: A block of window starts is as long as so many windows, so a slot is in two blocks at most.
+BLOCK_WINDOWS = 6
+
 
 def sliding_counts(
     df: DataFrame,
@@ -42,33 +50,41 @@ def sliding_counts(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     # A slot's rows are in the windows starting from slot - length + slide to slot.
-    changes = (
-        slots.select(
-            *keys,
-            F.explode(
-                F.array(
-                    F.struct((F.col("_slot") - (length_micros - slide_micros)).alias("_at"), F.col("_n").alias("_delta")),
-                    F.struct((F.col("_slot") + slide_micros).alias("_at"), (-F.col("_n")).alias("_delta")),
-                )
-            ).alias("_c"),
-        )
-        .select(*keys, "_c._at", "_c._delta")
-        .groupBy(*keys, "_at")
-        .agg(F.sum("_delta").alias("_delta"))
-    )
-    return windows_of_runs(runs_of_changes(changes, keys), keys, length_micros, slide_micros, out)
+    block_micros = BLOCK_WINDOWS * length_micros
+    first = F.col("_slot") - (length_micros - slide_micros)
+    blocks = F.array_distinct(F.array(block_of(first, block_micros), block_of(F.col("_slot"), block_micros)))
+    placed = slots.select(*keys, "_slot", "_n", F.explode(blocks).alias("_block")).repartition("_block", *keys)
+    changes = placed.select(
+        *keys,
+        "_block",
+        F.explode(
+            F.array(
+                F.struct(F.greatest(first, F.col("_block")).alias("_at"), F.col("_n").alias("_delta")),
+                F.struct((F.col("_slot") + slide_micros).alias("_at"), (-F.col("_n")).alias("_delta")),
+            )
+        ).alias("_c"),
+    ).select(*keys, "_block", "_c._at", "_c._delta")
+    block_end = F.col("_block") + block_micros
+    runs = runs_of_changes(changes.where(F.col("_at") < block_end), ["_block", *keys], block_end)
+    return windows_of_runs(runs, keys, length_micros, slide_micros, out)
+
+
+def block_of(start: Column, block_micros: int) -> Column:
+    """The first moment of the block of time that holds a window start."""
+    return start - F.pmod(start, F.lit(block_micros))
 
 
-def runs_of_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def runs_of_changes(changes: DataFrame, keys: Sequence[str], end: Column | None = None) -> DataFrame:
     """``*keys, _at, _until, _count``: the window starts between which a key's count stays the same.
 
-    ``changes`` says by how much (``_delta``) a key's count differs from window start ``_at`` on.
+    ``changes`` says by how much (``_delta``) a key's count differs from window start ``_at`` on;
+    several may stand at one start. A key's last run lasts until ``end``, if that is given.
     """
     w = Window.partitionBy(*keys).orderBy("_at")
     return (
         changes.withColumn("_count", F.sum("_delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_until", F.lead("_at").over(w))
-        .where(F.col("_count") > 0)
+        .withColumn("_until", F.coalesce(F.lead("_at").over(w), F.lit(None).cast("long") if end is None else end))
+        .where((F.col("_count") > 0) & (F.col("_until") > F.col("_at")))
     )
 
 

@@ -93,3 +93,18 @@ def test_sliding_counts_brute_force(spark):
     got = Counter({(k[0].replace(tzinfo=None) if k[0].tzinfo else k[0], k[1]): v for k, v in got.items()})
     assert got == want
     assert epoch > 0
+
+
+def test_windows_come_in_order_of_time(spark):
+    """Written key by key, the window times of a long stretch would not compress."""
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(base + dt.timedelta(hours=hour, minutes=30), word) for hour in range(24) for word in "abc"]
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        found = windows.sliding_counts(spark.createDataFrame(rows, "ts timestamp, word string"), "ts", ["word"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(found) == 24 * 3 * 300
+    hours = [(r.window_start.replace(tzinfo=dt.timezone.utc) - base) // dt.timedelta(hours=1) for r in found]
+    assert hours == sorted(hours)
