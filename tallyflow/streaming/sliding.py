@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyflow.functions.shipping import ship_by_value
 from tallyflow.functions.text import BATCH_MICROS
-from tallyflow.operators.windows import runs_of_changes, windows_of_runs
+from tallyflow.operators.windows import BLOCK_WINDOWS, block_of, runs_of_changes, windows_of_runs
 from tallyflow.operators.words import explode_words, with_batch_start
 from tallyflow.streaming import batches as B
 
@@ -119,4 +119,7 @@ def sliding_windows(spark: SparkSession, job_root: str, length_micros: int = 600
             F.col("_c.words").alias("word"), F.col("_c.starts").alias("_at"), F.col("_c.deltas").alias("_delta")
         )
         runs = written.unionByName(runs_of_changes(changes, ["word"]).select(runs.columns))
+        # Runs lie word by word; in order of time, their windows take far less room when written.
+        block = block_of(F.col("_at"), BLOCK_WINDOWS * length_micros)
+        runs = runs.sortWithinPartitions(block, "word", "_at")
     return windows_of_runs(runs, ["word"], length_micros, BATCH_MICROS, "count")

@@ -43,6 +43,16 @@ def test_windows_do_not_depend_on_batches_or_restarts(spark, tmp_path, files, st
     assert kept.agg({"start": "min"}).first()[0] > (START.timestamp() + 4_000) * 1_000_000
 
 
+def test_windows_come_in_order_of_time(spark, tmp_path):
+    at = [START + dt.timedelta(minutes=10 * i) for i in range(12)]
+    spark.createDataFrame([("f", i, t, "a b") for i, t in enumerate(at)], LINE_FEED).coalesce(1).write.parquet(f"{tmp_path}/spool")
+    stream = spark.readStream.schema(LINE_FEED).parquet(f"{tmp_path}/spool")
+    sliding.run_sliding_counts(stream, f"{tmp_path}/job", MINUTE, groups=1)
+    found = sliding.sliding_windows(spark, f"{tmp_path}/job", MINUTE).where("window_start < '2026-03-02 01:30:00'")
+    arrivals = [round(row.window_start.replace(tzinfo=dt.timezone.utc).timestamp() / 600) for row in found.collect()]
+    assert arrivals == sorted(arrivals)
+
+
 def test_no_lines_give_no_windows(spark, tmp_path):
     spark.createDataFrame([], LINE_FEED).write.parquet(f"{tmp_path}/spool")
     stream = spark.readStream.schema(LINE_FEED).parquet(f"{tmp_path}/spool")
