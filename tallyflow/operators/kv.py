@@ -19,10 +19,10 @@ by a grouped pandas function over that segment's increments.
 
 Lifetimes: a key is gone before the first command whose time reaches its
 deadline. Times are client clocks that may lag, so the store's clock at a
-command is the largest command time so far. An expiry is itself a reset, so
-expiries are found segment by segment: each round adds the first expiry of
-every segment, and rounds repeat until no segment has one. The rounds grow
-with the expiries of one key, not with the size of the log.
+command is the largest command time so far. An expiry is itself a reset.
+Whether an ``EXPIRE`` takes effect depends on whether the key still exists,
+hence on earlier expiries. But that dependence only keeps, flips or fixes one
+yes or no, so running counts settle it for all expiries of a key at once.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ RESETS = ("SET", "DEL", "EXPIRED")
 _STEP = 4
 _SNAPSHOT_VALUE = -3
 _SNAPSHOT_DEADLINE = -2
+_START = -4
 
 # A lifetime that would pass the end of the year 9999, the last time a timestamp can show, ends there.
 _LAST_MICROS = 253_402_300_799_999_999
@@ -281,21 +282,38 @@ def evaluate(
     )
 
 
-def _expiries(evaluated: DataFrame) -> DataFrame:
-    """The first expiry of every segment: before the first command whose clock reaches the deadline.
+def _expiries(events: DataFrame) -> DataFrame:
+    """``key, seq`` of every expiry: the first command on the key whose clock reaches the deadline.
 
-    The deadline at a command is the one set by the latest successful EXPIRE
-    (or the snapshot's lifetime) before it in the segment's life.
+    A key's ``SET``, ``DEL`` and valid ``EXPIRE`` rows cut its commands into
+    stretches. In a stretch a deadline stands still and the clock never falls, so
+    what the key is at its end follows from whether it existed at its start.
     """
-    set_deadline = (F.col("op") == "EXPIRE") & F.col("deadline").isNotNull() & F.col("exists")
-    marks = evaluated.withColumn(
-        "_dl", F.when(set_deadline, F.struct(F.col("ord"), F.col("deadline")))
+    op = F.col("op")
+    cut = op.isin("SET", "DEL") | ((op == "EXPIRE") & F.col("deadline").isNotNull())
+    creating = (op == "HSET") | (op.isin("INCRBY", "HINCRBY") & parse_int64("arg").isNotNull())
+    rows = events.where(F.col("key").isNotNull()).select(
+        "key", "ord", "seq", "clock", creating.alias("_creating"), F.when(cut, F.struct("ord", "op", "deadline")).alias("_cut")
     )
-    scanned = running(marks, ["key", "kseg"], "ord", "_dl", "_cur", how="max", inclusive=False)
-    hits = scanned.where(
-        F.col("seq").isNotNull() & F.col("exists") & (F.col("clock") >= F.col("_cur.deadline"))
+    rows = running(rows, ["key"], "ord", "_cut", "_from", how="max", inclusive=False, null_keys=False)
+    lapsed = F.coalesce(F.col("clock") >= F.col("_from.deadline"), F.lit(False))
+    stretches = rows.groupBy("key", F.coalesce("_from.ord", F.lit(_START)).alias("_at")).agg(
+        F.first("_from.op", ignorenulls=True).alias("_op"),
+        F.min(F.when(lapsed, F.col("seq"))).alias("seq"),
+        F.max("_creating").alias("_made"),
+        F.max(lapsed & F.col("_creating")).alias("_made_again"),
     )
-    return hits.groupBy("key", "kseg").agg(F.min("seq").alias("seq")).select("key", "seq")
+    # Whether the key exists at the end of a stretch, if it existed at its start and if it did not.
+    if_there = (F.col("_op") == "SET") | F.col("seq").isNull() | F.col("_made_again")
+    fixed = F.col("_op").isNull() | F.col("_op").isin("SET", "DEL") | (if_there == F.col("_made"))
+    fixed_to = F.when(F.col("_op") == "SET", F.lit(True)).otherwise(F.col("_made"))
+    stretches = stretches.withColumn("_flip", F.when(fixed, 0).otherwise((~if_there).cast("int")))
+    stretches = running(stretches, ["key"], "_at", "_flip", "_flips", inclusive=False, null_keys=False)
+    fixed_at = F.when(fixed, F.struct("_at", ((fixed_to.cast("int") + F.col("_flips")) % 2).alias("odd")))
+    stretches = stretches.withColumn("_fixed", fixed_at)
+    stretches = running(stretches, ["key"], "_at", "_fixed", "_last", how="max", inclusive=False, null_keys=False)
+    there = (F.col("_last.odd") + F.col("_flips")) % 2 == 1
+    return stretches.where((F.col("_op") == "EXPIRE") & F.col("seq").isNotNull() & there).select("key", "seq")
 
 
 def replay(
@@ -307,29 +325,13 @@ def replay(
     """The evaluated event rows and the store's clock (epoch microseconds) at the end of the log.
 
     ``commands`` comes from :func:`clean_commands`. With ``lifetimes`` the
-    expiry rounds run until no segment has a new expiry; ``checkpoint``
-    (a function DataFrame -> DataFrame, say ``DataFrame.checkpoint``) writes
-    intermediate rows and cuts the lineage between steps and rounds.
+    expiries are found first, in one pass; ``checkpoint`` (a function
+    DataFrame -> DataFrame, say ``DataFrame.checkpoint``) writes intermediate
+    rows and cuts the lineage between steps.
     """
-    expired = None
     commands = checkpoint(commands)
-    evaluated = evaluate(snapshot, commands, lifetimes, None, checkpoint)
-    if lifetimes:
-        while True:
-            found = checkpoint(_expiries(evaluated))
-            if found.isEmpty():
-                break
-            expired = found if expired is None else checkpoint(expired.unionByName(found))
-            # Only keys with a new expiry change; the others keep their rows.
-            touched = found.select("key").distinct()
-            redone = evaluate(
-                snapshot.join(touched, "key", "left_semi"),
-                commands.join(touched, "key", "left_semi"),
-                lifetimes,
-                expired.join(touched, "key", "left_semi"),
-                checkpoint=checkpoint,
-            )
-            evaluated = checkpoint(evaluated.join(touched, "key", "left_anti").unionByName(redone))
+    expired = checkpoint(_expiries(_events(snapshot, commands, True, None))) if lifetimes else None
+    evaluated = evaluate(snapshot, commands, lifetimes, expired, checkpoint)
     end_clock = commands.agg(F.max("clock")).first()[0]
     return evaluated, end_clock
 

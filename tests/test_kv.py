@@ -1,6 +1,7 @@
 """Key-value replay against a one-command-at-a-time model, and small hand cases."""
 
 import datetime as dt
+import random
 
 import duckdb
 import pytest
@@ -114,6 +115,41 @@ def test_lifetimes(spark):
     assert errors == [(41, "not_integer")]
 
 
+def test_many_lifetimes_of_few_keys(spark):
+    """Keys that lapse and come back hundreds of times; the steps written must not grow with that."""
+    draw = random.Random(3)
+    at = {seq: T0 + dt.timedelta(seconds=seq - draw.choice([0, 0, 0, 9])) for seq in range(1, 4_000)}
+    ops = ["EXPIRE"] * 6 + ["INCRBY"] * 5 + ["HSET", "HINCRBY", "SET", "DEL"]
+    commands = []
+    for seq in at:
+        op, key = draw.choice(ops), draw.choice("abc")
+        arg = None if op == "DEL" else draw.choice(["1", "4", "7", "15", "x"])
+        commands.append((seq, at[seq], op, key, "f" if op.startswith("H") else None, arg))
+    snapshot = [("a", None, "5", T0 + dt.timedelta(seconds=9)), ("b", "f", "5", T0), ("c", None, "5", None)]
+    written = []
+
+    def checkpoint(df):
+        written.append(1)
+        return materialize(spark, df, "kv_test")
+
+    cleaned = kv.clean_commands(spark.createDataFrame(commands, KV_COMMANDS))
+    evaluated, clock = kv.replay(spark.createDataFrame(snapshot, KV_SNAPSHOT), cleaned, True, checkpoint)
+    assert evaluated.where("op = 'EXPIRED'").count() > 300
+    errors = sorted((r.seq, r.key, r.reason) for r in evaluated.where("reason is not null and seq is not null").collect())
+    got = {(r.key, r.field): r.value for r in kv.final_store(evaluated, clock).collect()}
+
+    def micros(time):
+        return int(time.timestamp()) * 1_000_000
+
+    store, _, model_errors, _ = kv_model.replay(
+        [(k, f, v, end and micros(end)) for k, f, v, end in snapshot],
+        [(seq, micros(ts), *rest) for seq, ts, *rest in commands], True,
+    )
+    assert errors == sorted((seq, key, reason) for seq, _, key, reason in model_errors)
+    assert got == {(k, None): v for k, v in kv_model.strings(store).items()} | kv_model.fields(store)
+    assert len(written) < 12
+
+
 def test_expire_keys_boundary(spark, tmp_path):
     at = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
     rows = [("gone", "f", "1", at), ("gone", "g", "2", at), ("kept", None, "3", at + dt.timedelta(seconds=1)),
