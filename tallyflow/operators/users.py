@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyflow.functions.shipping import ship_by_value
+from tallyflow.operators.sequence import running
 from tallyflow.session import materialize
 
 ship_by_value(__name__)
@@ -84,7 +85,7 @@ def insert_rows(table: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
 # Transactions, all or nothing.
 
 _EVENT_SCHEMA = T.StructType([
-    T.StructField("ident", T.StringType()),
+    T.StructField("ident", T.LongType()),
     T.StructField("change_id", T.LongType()),
     T.StructField("txn_id", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -94,7 +95,7 @@ _EVENT_SCHEMA = T.StructType([
 ])
 
 _OUT_SCHEMA = T.StructType([
-    T.StructField("ident", T.StringType()),
+    T.StructField("ident", T.LongType()),
     T.StructField("change_id", T.LongType()),
     T.StructField("conflict", T.BooleanType()),
     T.StructField("present", T.BooleanType()),
@@ -182,49 +183,45 @@ def _replay_rows(batches):
     yield flush()
 
 
-def _row_events(table: DataFrame, changes: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per row identity, the events that can touch it; and the untouched table rows.
+def _row_events(table: DataFrame, valid: DataFrame, name_deletes: DataFrame) -> DataFrame:
+    """Per id that the feed names, its row in the table and the events that name it.
 
-    A delete by name reaches every identity that ever carries that name
-    (from the table, an insert or an update); the join on the name brings
-    it exactly there.
+    A delete by name in the same transaction as a later insert of the id comes
+    along: the insert sees it even if the transaction fails.
     """
-    ident = F.col("id").cast("string")
-    valid = changes.where(F.col("op").isin(*OPS))
-    with_id = valid.where(F.col("id").isNotNull())
-    kind = (
-        F.when(F.col("op") == "insert", "insert")
-        .when(F.col("op") == "update", "update")
-        .otherwise("delete_id")
-    )
-    id_events = with_id.select(ident.alias("ident"), "change_id", "txn_id", kind.alias("kind"), "name", "nickname")
-    fresh_events = fresh.select(
-        F.concat(F.lit("new:"), F.col("id").cast("string")).alias("ident"),
-        "change_id", "txn_id", F.lit("insert").alias("kind"), "name", "nickname",
-    )
-    touched_ids = id_events.select("ident").distinct()
-    name_deletes = valid.where((F.col("op") == "delete") & F.col("id").isNull() & F.col("name").isNotNull()).select(
-        "change_id", "txn_id", "name"
+    kind = F.when(F.col("op") == "delete", "delete_id").otherwise(F.col("op"))
+    given = valid.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("ident"), "change_id", "txn_id", kind.alias("kind"), "name", "nickname"
     )
-    table_names = table.select(ident.alias("ident"), "name")
-    names = (
-        table_names.unionByName(id_events.select("ident", "name"))
-        .unionByName(fresh_events.select("ident", "name"))
-        .where(F.col("name").isNotNull())
-        .distinct()
-    )
-    named = names.join(name_deletes.select("name").distinct(), "name", "left_semi")
-    hits = named.join(name_deletes, "name").select(
-        "ident", "change_id", "txn_id", F.lit("delete_name").alias("kind"), "name", F.lit(None).cast("string").alias("nickname")
-    )
-    touched = touched_ids.unionByName(hits.select("ident")).unionByName(fresh_events.select("ident")).distinct()
     initial = table.select(
-        ident.alias("ident"), F.lit(-1).cast("long").alias("change_id"), F.lit(-1).cast("long").alias("txn_id"),
+        F.col("id").alias("ident"), F.lit(-1).cast("long").alias("change_id"), F.lit(-1).cast("long").alias("txn_id"),
         F.lit("initial").alias("kind"), "name", "nickname",
-    ).join(touched, "ident", "left_semi")
-    events = initial.unionByName(id_events).unionByName(fresh_events).unionByName(hits)
-    untouched = table.join(touched.select(F.col("ident")), table["id"].cast("string") == F.col("ident"), "left_anti")
-    return events, untouched
+    ).join(given.select("ident"), "ident", "left_semi")
+    inserted = given.where(F.col("kind") == "insert").groupBy("txn_id", "ident").agg(F.max("change_id").alias("_insert"))
+    own = name_deletes.join(inserted, "txn_id").where(F.col("change_id") < F.col("_insert"))
+    return initial.unionByName(given).unionByName(_delete_events(own))
+
+
+def _delete_events(deletes: DataFrame) -> DataFrame:
+    nickname = F.lit(None).cast("string").alias("nickname")
+    return deletes.select("ident", "change_id", "txn_id", F.lit("delete_name").alias("kind"), "name", nickname)
+
+
+def _next_deletes(events: DataFrame, deletes: DataFrame) -> DataFrame:
+    """For each event that names a row, the next of ``deletes`` by that name.
+
+    No later one is needed: a row that still has the name by then is gone, and
+    one that gets it again does so by another event.
+    """
+    named = events.where(F.col("kind").isin("initial", "insert", "update") & F.col("name").isNotNull())
+    # From the last change to the first, the latest delete met is the next one.
+    back = (-F.col("change_id")).alias("_back")
+    rows = named.select("ident", "name", back, F.lit(None).cast("struct<_back:bigint,txn_id:bigint>").alias("_delete")).unionByName(
+        deletes.select(F.lit(None).cast("long").alias("ident"), "name", back, F.struct(back, "txn_id").alias("_delete"))
+    )
+    met = running(rows, ["name"], "_back", "_delete", "_next", how="max", inclusive=False, null_keys=False)
+    found = met.where(F.col("ident").isNotNull() & F.col("_next").isNotNull())
+    return _delete_events(found.select("ident", "name", (-F.col("_next._back")).alias("change_id"), "_next.txn_id").distinct())
 
 
 def _write_step(df: DataFrame) -> DataFrame:
@@ -241,33 +238,39 @@ def apply_transactions(
     A transaction fails, changing nothing, on an unknown op or an insert of
     an id in use at that moment. Whether an id is in use depends on earlier
     transactions' outcomes, so outcomes are found in rounds. Each round
-    replays every touched row identity through its own events (a handful
-    per row; rows are hash-partitioned by identity and each task walks its
+    replays every id that the feed names through its own events (a handful
+    per row; rows are hash-partitioned by id and each task walks its
     rows in order) under the previous round's outcomes. Rounds stop when no
     outcome changes. A transaction's outcome depends only on earlier ones,
     so the stable outcome is the one of applying them in order; the rounds
     needed grow with chains of transactions that depend on each other, not
-    with the feed. ``checkpoint`` writes each step (by default under the
-    session's checkpoint folder).
+    with the feed. Other rows can only be deleted by name, and new ids can not
+    be in use, so both are left to two joins at the end. ``checkpoint`` writes
+    each step (by default under the session's checkpoint folder).
     """
     if checkpoint is None:
         checkpoint = _write_step
     changes = checkpoint(changes.select("change_id", "txn_id", "op", "id", "name", "nickname"))
-    fresh = checkpoint(new_ids(table, changes, of_op(changes, "insert").where(F.col("id").isNull())))
-    events, untouched = _row_events(table, changes, fresh)
-    events = checkpoint(events)
+    valid = changes.where(F.col("op").isin(*OPS))
+    name_deletes = valid.where((F.col("op") == "delete") & F.col("id").isNull() & F.col("name").isNotNull()).select(
+        "change_id", "txn_id", "name"
+    )
+    events = checkpoint(_row_events(table, valid, name_deletes))
     txns = changes.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("changes"),
         F.max((~F.col("op").isin(*OPS)).cast("int")).alias("_bad_op"),
     )
     failed = checkpoint(txns.where(F.col("_bad_op") == 1).select("txn_id"))
     while True:
-        flagged = events.join(failed.withColumn("failed", F.lit(True)), "txn_id", "left").withColumn(
-            "failed", F.coalesce("failed", F.lit(False))
+        applied_deletes = name_deletes.join(failed, "txn_id", "left_anti")
+        flagged = (
+            events.unionByName(_next_deletes(events, applied_deletes))
+            .join(failed.withColumn("failed", F.lit(True)), "txn_id", "left")
+            .withColumn("failed", F.coalesce("failed", F.lit(False)))
         )
         ordered = flagged.select(*_EVENT_SCHEMA.names).repartition("ident").sortWithinPartitions("ident", "change_id")
         replayed = checkpoint(ordered.mapInPandas(_replay_rows, _OUT_SCHEMA))
-        conflicts = replayed.where(F.col("conflict")).join(events.select("change_id", "txn_id").distinct(), "change_id")
+        conflicts = replayed.where(F.col("conflict")).join(changes.select("change_id", "txn_id"), "change_id")
         now_failed = checkpoint(
             txns.where(F.col("_bad_op") == 1).select("txn_id").unionByName(conflicts.select("txn_id")).distinct()
         )
@@ -278,10 +281,12 @@ def apply_transactions(
     outcome = txns.join(failed.withColumn("_failed", F.lit(True)), "txn_id", "left").select(
         "txn_id", "changes", F.col("_failed").isNull().alias("applied")
     )
-    ends = replayed.where(F.col("change_id").isNull() & F.col("present"))
-    rows = ends.select(
-        F.when(F.col("ident").startswith("new:"), F.substring("ident", 5, 40)).otherwise(F.col("ident")).cast("long").alias("id"),
-        "name",
-        "nickname",
+    replayed_rows = replayed.where(F.col("change_id").isNull() & F.col("present")).select(
+        F.col("ident").alias("id"), "name", "nickname"
     )
-    return untouched.select("id", "name", "nickname").unionByName(rows), outcome
+    last_delete = applied_deletes.groupBy("name").agg(F.max("change_id").alias("_deleted"))
+    unnamed = table.join(valid.select("id"), "id", "left_anti").join(last_delete, "name", "left_anti")
+    fresh = new_ids(table, changes, of_op(changes, "insert").where(F.col("id").isNull())).join(failed, "txn_id", "left_anti")
+    fresh = fresh.join(last_delete, "name", "left").where(F.col("_deleted").isNull() | (F.col("_deleted") < F.col("change_id")))
+    parts = [rows.select("id", "name", "nickname") for rows in (unnamed, replayed_rows, fresh)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]), outcome

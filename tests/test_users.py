@@ -1,7 +1,10 @@
 """User-table changes against a one-change-at-a-time model, and small hand cases."""
 
+import random
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import users_model
 from tallyflow.operators import users as U
@@ -69,3 +72,30 @@ def test_transaction_all_or_nothing(spark):
         (1, 1, True), (2, 2, False), (3, 2, True), (4, 2, False), (5, 1, True), (6, 1, True)
     ]
     assert sorted(tuple(r) for r in new.collect()) == [(1, "ann2", None), (4, "cy", "c")]
+
+
+def test_deletes_of_a_common_name(spark):
+    """Work must grow with rows and deletes, not with their product; every kind of change mixes with them."""
+    draw = random.Random(7)
+    users = [(i, draw.choice(["ann", "bo", "cy"]), None) for i in range(300)]
+    feed, txn = [], 0
+    for change in range(1, 900):
+        txn += draw.random() < 0.6
+        op = draw.choice(["insert", "insert", "update", "delete", "delete", "delete", "upsert" if draw.random() < 0.1 else "update"])
+        by_name = op == "delete" and draw.random() < 0.9 or op == "insert" and draw.random() < 0.3
+        feed.append((change, txn, op, None if by_name else draw.randrange(330), draw.choice(["ann", "bo", "cy", "dee"]), str(change), None))
+    steps = []
+
+    def checkpoint(df):
+        steps.append(df.localCheckpoint())
+        return steps[-1]
+
+    new, outcome = U.apply_transactions(spark.createDataFrame(users, USER_ACCOUNTS), _changes(spark, feed), checkpoint)
+    table, applied = users_model.apply_transactions(users, [c[:6] for c in feed])
+    assert sorted(tuple(r) for r in outcome.collect()) == sorted((t, n, ok) for t, (n, ok) in applied.items())
+    rows = new.collect()
+    assert sorted((r.name, r.nickname or "") for r in rows) == sorted((n, k or "") for n, k in table.values())
+    given = {i: v for i, v in table.items() if not isinstance(i, tuple)}
+    assert {r.id: (r.name, r.nickname) for r in rows if r.id in given} == given
+    events = [step for step in steps if "kind" in step.columns]
+    assert events and all(step.agg(F.count("*")).first()[0] < 3 * (len(users) + len(feed)) for step in events)
