@@ -16,7 +16,8 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tallyflow.llm.workers import batch_udf
 
 PHRASE_END = re.compile(r"(?<=[^\w\s] )")
 PHRASE_CHARS = 64
@@ -107,14 +108,14 @@ def _changed_spans(trees: pd.DataFrame, others: pd.DataFrame) -> pd.Series:
 
 def merkle_tree(text: str | Column) -> Column:
     """A text column's trees; ``tree.root`` is the fingerprint."""
-    return F.pandas_udf(_trees, TREE)(text)
+    return batch_udf(_trees, TREE)(text)
 
 
 def likeness(tree: str | Column, other: str | Column) -> Column:
     """How much two columns of trees share, 0 to 1; 0 where either is null."""
-    return F.pandas_udf(_likeness, "double")(tree, other)
+    return batch_udf(_likeness, "double")(tree, other)
 
 
 def changed_spans(tree: str | Column, other: str | Column) -> Column:
     """Where the first texts differ from the second: spans of changed phrases, in code points."""
-    return F.pandas_udf(_changed_spans, "array<struct<start:int,length:int>>")(tree, other)
+    return batch_udf(_changed_spans, "array<struct<start:int,length:int>>")(tree, other)
