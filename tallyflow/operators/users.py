@@ -96,7 +96,7 @@ _EVENT_SCHEMA = T.StructType([
 
 _OUT_SCHEMA = T.StructType([
     T.StructField("ident", T.LongType()),
-    T.StructField("change_id", T.LongType()),
+    T.StructField("txn_id", T.LongType()),
     T.StructField("conflict", T.BooleanType()),
     T.StructField("present", T.BooleanType()),
     T.StructField("name", T.StringType()),
@@ -110,14 +110,14 @@ def _replay_rows(batches):
     Input batches hold events sorted by (ident, change_id); an identity may
     continue into the next batch. Events of a transaction assumed failed are
     applied to a scratch copy (so its own later inserts see them) and then
-    dropped. Emits, per insert, whether the id was in use, and per identity
-    its end state (``change_id`` null).
+    dropped, and so are those of a transaction that inserts an id in use. Emits the transaction of each insert whose id was in use, and per
+    identity its end state (``txn_id`` null).
     """
-    out = {"ident": [], "change_id": [], "conflict": [], "present": [], "name": [], "nickname": []}
+    out = {"ident": [], "txn_id": [], "conflict": [], "present": [], "name": [], "nickname": []}
 
-    def emit(ident, cid, conflict, present, name, nickname):
+    def emit(ident, txn_id, conflict, present, name, nickname):
         out["ident"].append(ident)
-        out["change_id"].append(cid)
+        out["txn_id"].append(txn_id)
         out["conflict"].append(conflict)
         out["present"].append(present)
         out["name"].append(name)
@@ -126,7 +126,7 @@ def _replay_rows(batches):
     def flush():
         frame = pd.DataFrame({
             "ident": out["ident"],
-            "change_id": pd.array(out["change_id"], dtype="Int64"),
+            "txn_id": pd.array(out["txn_id"], dtype="Int64"),
             "conflict": pd.array(out["conflict"], dtype="boolean"),
             "present": pd.array(out["present"], dtype="boolean"),
             "name": out["name"],
@@ -141,8 +141,8 @@ def _replay_rows(batches):
     work = state
     txn, txn_failed = None, False
     for pdf in batches:
-        for row_ident, cid, t, kind, e_name, e_nick, failed in zip(
-            pdf["ident"].tolist(), pdf["change_id"].tolist(), pdf["txn_id"].tolist(), pdf["kind"].tolist(),
+        for row_ident, t, kind, e_name, e_nick, failed in zip(
+            pdf["ident"].tolist(), pdf["txn_id"].tolist(), pdf["kind"].tolist(),
             pdf["name"].tolist(), pdf["nickname"].tolist(), pdf["failed"].tolist(),
         ):
             if row_ident != ident:
@@ -161,8 +161,10 @@ def _replay_rows(batches):
             if kind == "initial":
                 p, n, k = True, e_name, e_nick
             elif kind == "insert":
-                emit(ident, cid, p, None, None, None)
-                if not p:
+                if p:
+                    emit(ident, t, True, None, None, None)
+                    txn_failed = True
+                else:
                     p, n, k = True, e_name, e_nick
             elif kind == "update":
                 if p:
@@ -224,6 +226,18 @@ def _next_deletes(events: DataFrame, deletes: DataFrame) -> DataFrame:
     return _delete_events(found.select("ident", "name", (-F.col("_next._back")).alias("change_id"), "_next.txn_id").distinct())
 
 
+def _replayed(events: DataFrame, deletes: DataFrame, failed: DataFrame) -> DataFrame:
+    """The rows of ``events`` replayed with the deletes by name that reach them, ``failed`` transactions left out."""
+    applied = deletes.join(failed, "txn_id", "left_anti")
+    flagged = (
+        events.unionByName(_next_deletes(events, applied))
+        .join(failed.withColumn("failed", F.lit(True)), "txn_id", "left")
+        .withColumn("failed", F.coalesce("failed", F.lit(False)))
+    )
+    ordered = flagged.select(*_EVENT_SCHEMA.names).repartition("ident").sortWithinPartitions("ident", "change_id")
+    return ordered.mapInPandas(_replay_rows, _OUT_SCHEMA)
+
+
 def _write_step(df: DataFrame) -> DataFrame:
     return materialize(df.sparkSession, df, "user_changes_step")
 
@@ -238,54 +252,57 @@ def apply_transactions(
     A transaction fails, changing nothing, on an unknown op or an insert of
     an id in use at that moment. Whether an id is in use depends on earlier
     transactions' outcomes, so outcomes are found in rounds. Each round
-    replays every id that the feed names through its own events (a handful
-    per row; rows are hash-partitioned by id and each task walks its
-    rows in order) under the previous round's outcomes. Rounds stop when no
-    outcome changes. A transaction's outcome depends only on earlier ones,
-    so the stable outcome is the one of applying them in order; the rounds
-    needed grow with chains of transactions that depend on each other, not
-    with the feed. Other rows can only be deleted by name, and new ids can not
-    be in use, so both are left to two joins at the end. ``checkpoint`` writes
-    each step (by default under the session's checkpoint folder).
+    replays the ids that an insert names, as only they can make a transaction
+    fail, through their own events (a handful per row; rows are
+    hash-partitioned by id and each task walks its rows in order) under the
+    previous round's outcomes. Rounds stop when no outcome changes. A
+    transaction's outcome depends only on earlier ones, so the stable outcome
+    is the one of applying them in order; the rounds needed grow with chains of
+    transactions that depend on each other, not with the feed. The other ids
+    that the feed names are replayed once, under the final outcomes. Rows that
+    it does not name can only be deleted by name, and new ids can not be in
+    use, so both are left to two joins at the end. ``checkpoint`` writes each
+    step (by default under the session's checkpoint folder).
     """
     if checkpoint is None:
         checkpoint = _write_step
-    changes = checkpoint(changes.select("change_id", "txn_id", "op", "id", "name", "nickname"))
+    changes = changes.select("change_id", "txn_id", "op", "id", "name", "nickname")
     valid = changes.where(F.col("op").isin(*OPS))
-    name_deletes = valid.where((F.col("op") == "delete") & F.col("id").isNull() & F.col("name").isNotNull()).select(
-        "change_id", "txn_id", "name"
+    name_deletes = checkpoint(
+        valid.where((F.col("op") == "delete") & F.col("id").isNull() & F.col("name").isNotNull()).select(
+            "change_id", "txn_id", "name"
+        )
     )
-    events = checkpoint(_row_events(table, valid, name_deletes))
-    txns = changes.groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.max((~F.col("op").isin(*OPS)).cast("int")).alias("_bad_op"),
+    claimed = of_op(valid, "insert").where(F.col("id").isNotNull()).select("id").distinct()
+    contested = checkpoint(
+        _row_events(table.join(claimed, "id", "left_semi"), valid.join(claimed, "id", "left_semi"), name_deletes)
     )
-    failed = checkpoint(txns.where(F.col("_bad_op") == 1).select("txn_id"))
+    # Each round's transactions: whether they fail now and whether they did in the round before.
+    unknown_op = changes.where(~F.col("op").isin(*OPS)).select("txn_id", F.lit(True).alias("now"), F.lit(False).alias("before"))
+    fails = checkpoint(unknown_op.distinct())
     while True:
-        applied_deletes = name_deletes.join(failed, "txn_id", "left_anti")
-        flagged = (
-            events.unionByName(_next_deletes(events, applied_deletes))
-            .join(failed.withColumn("failed", F.lit(True)), "txn_id", "left")
-            .withColumn("failed", F.coalesce("failed", F.lit(False)))
-        )
-        ordered = flagged.select(*_EVENT_SCHEMA.names).repartition("ident").sortWithinPartitions("ident", "change_id")
-        replayed = checkpoint(ordered.mapInPandas(_replay_rows, _OUT_SCHEMA))
-        conflicts = replayed.where(F.col("conflict")).join(changes.select("change_id", "txn_id"), "change_id")
-        now_failed = checkpoint(
-            txns.where(F.col("_bad_op") == 1).select("txn_id").unionByName(conflicts.select("txn_id")).distinct()
-        )
-        changed = now_failed.join(failed, "txn_id", "left_anti").unionByName(failed.join(now_failed, "txn_id", "left_anti"))
-        failed = now_failed
-        if changed.isEmpty():
+        failed = fails.where("now").select("txn_id")
+        conflicts = _replayed(contested, name_deletes, failed).where("conflict")
+        now = conflicts.select("txn_id", F.lit(True).alias("now"), F.lit(False).alias("before"))
+        before = failed.select("txn_id", F.lit(False).alias("now"), F.lit(True).alias("before"))
+        rows = unknown_op.unionByName(now).unionByName(before)
+        fails = checkpoint(rows.groupBy("txn_id").agg(F.max("now").alias("now"), F.max("before").alias("before")))
+        if fails.where("now != before").isEmpty():
             break
-    outcome = txns.join(failed.withColumn("_failed", F.lit(True)), "txn_id", "left").select(
-        "txn_id", "changes", F.col("_failed").isNull().alias("applied")
+    outcome = (
+        changes.groupBy("txn_id")
+        .agg(F.count(F.lit(1)).alias("changes"))
+        .join(failed.withColumn("_failed", F.lit(True)), "txn_id", "left")
+        .select("txn_id", "changes", F.col("_failed").isNull().alias("applied"))
     )
-    replayed_rows = replayed.where(F.col("change_id").isNull() & F.col("present")).select(
+    applied_changes = valid.join(failed, "txn_id", "left_anti")
+    applied_deletes = name_deletes.join(failed, "txn_id", "left_anti")
+    events = _row_events(table, applied_changes, applied_deletes)
+    replayed_rows = _replayed(events, applied_deletes, failed).where(F.col("txn_id").isNull() & F.col("present")).select(
         F.col("ident").alias("id"), "name", "nickname"
     )
     last_delete = applied_deletes.groupBy("name").agg(F.max("change_id").alias("_deleted"))
-    unnamed = table.join(valid.select("id"), "id", "left_anti").join(last_delete, "name", "left_anti")
+    unnamed = table.join(applied_changes.select("id"), "id", "left_anti").join(last_delete, "name", "left_anti")
     fresh = new_ids(table, changes, of_op(changes, "insert").where(F.col("id").isNull())).join(failed, "txn_id", "left_anti")
     fresh = fresh.join(last_delete, "name", "left").where(F.col("_deleted").isNull() | (F.col("_deleted") < F.col("change_id")))
     parts = [rows.select("id", "name", "nickname") for rows in (unnamed, replayed_rows, fresh)]

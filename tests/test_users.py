@@ -99,3 +99,21 @@ def test_deletes_of_a_common_name(spark):
     assert {r.id: (r.name, r.nickname) for r in rows if r.id in given} == given
     events = [step for step in steps if "kind" in step.columns]
     assert events and all(step.agg(F.count("*")).first()[0] < 3 * (len(users) + len(feed)) for step in events)
+
+
+def test_rounds_replay_only_rows_that_inserts_name(spark):
+    """A round must not meet every row of the feed again: only an insert of an id can make a transaction fail."""
+    users = [(i, "ann", None) for i in range(500)]
+    feed = [(i + 1, i, "update", i, "bo", None, None) for i in range(400)]
+    feed += [(401, 401, "delete", 7, None, None, None), (402, 402, "insert", 7, "cy", None, None), (403, 403, "insert", 8, "cy", None, None)]
+    steps = []
+
+    def checkpoint(df):
+        steps.append(df.localCheckpoint())
+        return steps[-1]
+
+    new, outcome = U.apply_transactions(spark.createDataFrame(users, USER_ACCOUNTS), _changes(spark, feed), checkpoint)
+    assert [r.txn_id for r in outcome.where("not applied").collect()] == [403]
+    table, _ = users_model.apply_transactions(users, [c[:6] for c in feed])
+    assert {r.id: (r.name, r.nickname) for r in new.collect()} == table
+    assert sum(step.count() for step in steps) < 50
