@@ -198,17 +198,22 @@ def running(
     inclusive: bool = True,
     block_size: int = DEFAULT_BLOCK,
     null_keys: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the running ``sum`` or ``max`` of ``value`` per group in ``order``.
 
     ``inclusive`` counts the row itself; otherwise only rows before it. Rows
     that tie on ``order`` are taken in an arbitrary order. With no ``keys``
-    the whole table is one group, still scanned block by block.
+    the whole table is one group, still scanned block by block. ``tasks`` sets
+    how many tasks share the blocks; by default Spark chooses.
     """
     keys = list(keys)
     fn = {"sum": F.sum, "max": F.max}[how]
     inside = Window.partitionBy(*keys, _BLK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    scanned = _with_block(df, order, block_size).withColumn("_local", fn(value).over(inside))
+    placed = _with_block(df, order, block_size)
+    if tasks is not None:
+        placed = placed.repartition(tasks, *keys, _BLK)
+    scanned = placed.withColumn("_local", fn(value).over(inside))
     before = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         scanned.groupBy(*keys, _BLK)

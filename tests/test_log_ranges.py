@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyflow.operators import log as L
+from tallyflow.operators.sequence import running
 
 
 def test_more_records_have_more_tasks(spark, monkeypatch):
@@ -24,3 +25,10 @@ def test_more_records_have_more_tasks(spark, monkeypatch):
         assert per_task.agg(F.max("count")).first()[0] < 5000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_running_sum_in_a_given_number_of_tasks(spark):
+    rows = spark.range(2000).select((F.col("id") % 2).alias("k"), "id", F.lit(1).alias("v"))
+    summed = running(rows, ["k"], "id", "v", "n", block_size=50, null_keys=False, tasks=20)
+    assert {(r.id, r.n) for r in summed.collect()} == {(i, i // 2 + 1) for i in range(2000)}
+    assert summed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
