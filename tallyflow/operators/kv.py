@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from tallyflow.functions.numbers import INT64_MAX, INT64_MIN, fits_int64, parse_int64, wide
 from tallyflow.functions.shipping import ship_by_value
-from tallyflow.operators.sequence import join_on, running
+from tallyflow.operators.sequence import join_on, max_before, running
 
 ship_by_value(__name__)
 
@@ -52,6 +52,9 @@ _START = -4
 _LAST_MICROS = 253_402_300_799_999_999
 _LONGEST_SECONDS = _LAST_MICROS // 1_000_000
 
+# So many commands in order are one task's work when the store's clock is found.
+_CLOCK_BLOCK = 1 << 16
+
 STRING, HASH, NONE = "string", "hash", "none"
 
 
@@ -61,11 +64,11 @@ def clean_commands(commands: DataFrame, lifetimes: bool = True) -> DataFrame:
     The clock is the largest command time up to and including each command,
     over the whole log; it is left null when lifetimes are ignored.
     """
-    once = commands.dropDuplicates(["seq"]).withColumn("op_text", F.col("op")).withColumn("op", F.upper("op"))
-    once = once.withColumn("ts_us", F.unix_micros("ts"))
+    named = commands.withColumn("op_text", F.col("op")).withColumn("op", F.upper("op")).withColumn("ts_us", F.unix_micros("ts"))
     if not lifetimes:
-        return once.withColumn("clock", F.lit(None).cast("long"))
-    return running(once, [], "seq", "ts_us", "clock", how="max")
+        return named.dropDuplicates(["seq"]).withColumn("clock", F.lit(None).cast("long"))
+    once = max_before(named, [], "seq", "ts_us", "_before", block_size=_CLOCK_BLOCK, null_keys=False)
+    return once.withColumn("clock", F.greatest("ts_us", "_before")).drop("_before")
 
 
 def _events(snapshot: DataFrame, commands: DataFrame, lifetimes: bool, expired: DataFrame | None) -> DataFrame:
@@ -139,8 +142,8 @@ def _segments(events: DataFrame) -> DataFrame:
         | (F.col("op") == "HSET")
         | (F.col("op").isin("INCRBY", "HINCRBY") & arg_int.isNotNull())
     )
-    rows = events.withColumn("_reset", F.col("op").isin(*RESETS).cast("long")).withColumn("_creating", creating)
-    rows = running(rows, ["key"], "ord", "_reset", "kseg")
+    rows = events.where(F.col("key").isNotNull()).withColumn("_reset", F.col("op").isin(*RESETS).cast("long")).withColumn("_creating", creating)
+    rows = running(rows, ["key"], "ord", "_reset", "kseg", null_keys=False)
     created_at = F.when(F.col("_creating"), F.col("ord"))
     summary = rows.groupBy("key", "kseg").agg(
         F.min(created_at).alias("creator_ord"),
