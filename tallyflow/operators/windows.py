@@ -9,9 +9,10 @@ the same content, and only the result rows are generated. The shuffled data
 is one row per key and slot, whatever the window length.
 
 Window starts are cut into blocks of time. Each key and block is summed by
-itself, so a frequent key is many tasks' work. Results come block by block:
-the same few window times then follow each other for every key, and a written
-result takes a fraction of the room that it takes key by key.
+itself, so a frequent key is many tasks' work. Results come in short
+stretches of windows, and key by key within each: the same few window times
+then follow each other for every key, and a written result takes a fraction of
+the room that it takes when each key's windows are written in one go.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tallyflow.functions.text import BATCH_MICROS
 
 #: A block of window starts is as long as so many windows, so a slot is in two blocks at most.
 BLOCK_WINDOWS = 6
+#: So many window starts of one key follow each other in the result before the next key's.
+STRETCH_STARTS = 64
 
 
 def sliding_counts(
@@ -53,7 +56,9 @@ def sliding_counts(
     block_micros = BLOCK_WINDOWS * length_micros
     first = F.col("_slot") - (length_micros - slide_micros)
     blocks = F.array_distinct(F.array(block_of(first, block_micros), block_of(F.col("_slot"), block_micros)))
-    placed = slots.select(*keys, "_slot", "_n", F.explode(blocks).alias("_block")).repartition("_block", *keys)
+    placed = slots.select(*keys, "_slot", "_n", F.explode(blocks).alias("_block"))
+    # In ranges, a task has few window times, whatever time the table spans; by key, a busy block is many tasks' work.
+    placed = placed.repartitionByRange("_block", *keys)
     changes = placed.select(
         *keys,
         "_block",
@@ -89,9 +94,19 @@ def runs_of_changes(changes: DataFrame, keys: Sequence[str], end: Column | None
 
 
 def windows_of_runs(runs: DataFrame, keys: Sequence[str], length_micros: int, slide_micros: int, out: str) -> DataFrame:
-    """One row per window of every run."""
-    starts = F.explode(F.sequence(F.col("_at"), F.col("_until") - slide_micros, F.lit(slide_micros)))
-    return runs.select(*keys, starts.alias("_start"), F.col("_count").cast("long").alias(out)).select(
+    """One row per window of every run; each task's rows come in order of time, stretch by stretch."""
+    stretch_micros = STRETCH_STARTS * slide_micros
+    last = F.col("_until") - slide_micros
+    stretches = F.sequence(block_of(F.col("_at"), stretch_micros), block_of(last, stretch_micros), F.lit(stretch_micros))
+    pieces = runs.select(*keys, "_at", last.alias("_last"), "_count", F.explode(stretches).alias("_stretch")).select(
+        "_stretch",
+        *keys,
+        F.greatest("_at", "_stretch").alias("_at"),
+        F.least(F.col("_last"), F.col("_stretch") + (stretch_micros - slide_micros)).alias("_last"),
+        F.col("_count").cast("long").alias(out),
+    )
+    starts = F.explode(F.sequence("_at", "_last", F.lit(slide_micros))).alias("_start")
+    return pieces.sortWithinPartitions("_stretch", *keys, "_at").select(*keys, starts, out).select(
         F.timestamp_micros("_start").alias("window_start"),
         F.timestamp_micros(F.col("_start") + length_micros).alias("window_end"),
         *keys,

@@ -108,3 +108,22 @@ def test_windows_come_in_order_of_time(spark):
     assert len(found) == 24 * 3 * 300
     hours = [(r.window_start.replace(tzinfo=dt.timezone.utc) - base) // dt.timedelta(hours=1) for r in found]
     assert hours == sorted(hours)
+
+
+def test_windows_come_in_short_stretches(spark):
+    """Within a stretch all words share the same few window times, which then take little room when written."""
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    arrivals = [(base + dt.timedelta(seconds=seconds), word) for word, seconds in [("a", 0), ("b", 100), ("c", 650), ("a", 900)]]
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        found = windows.sliding_counts(spark.createDataFrame(arrivals, "ts timestamp, word string"), "ts", ["word"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    got = [(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.word, r["count"]) for r in found]
+    want = Counter()
+    for ts, word in arrivals:
+        want.update((int(ts.timestamp()) - back, word) for back in range(0, 600, 2))
+    assert sorted(got) == sorted((start, word, n) for (start, word), n in want.items())
+    stretch = 2 * windows.STRETCH_STARTS
+    assert got == sorted(got, key=lambda row: (row[0] // stretch, row[1], row[0]))
